@@ -7,13 +7,14 @@ or state never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.functions.text import normalise_state, partition_key, scrub_question_marks
 from casaflow.operators.listings import (
     LANDED_COLUMNS, USABLE_ROWS_SQL, distinct_rows, usable_rows,
 )
+from casaflow.operators.stats import exact_median
 from casaflow.session import fresh_path
 from casaflow.sources.tables import read_table
 
@@ -25,36 +26,6 @@ def stale_before(as_of: str = DEFAULT_AS_OF) -> F.Column:
     return F.lit(as_of).cast("timestamp_ntz") - F.expr("INTERVAL 365 DAYS")
 
 
-# ---------------------------------------------------------------------------
-# Exact medians without sorting a whole group in one task
-
-
-def exact_median(values: DataFrame, group: str, value: str) -> DataFrame:
-    """``group, median``: the middle value, or the mean of the two middle values.
-
-    Rows are first reduced map-side to ``(group, value, count)``, so the
-    ordered pass per group runs over distinct values, not rows.
-    """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
-    ordered = Window.partitionBy(group).orderBy(value)
-    cum = counts.select(
-        group, value, "c",
-        F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         .alias("upto"),
-        F.sum("c").over(Window.partitionBy(group)).alias("n"),
-    )
-    lower = F.floor((F.col("n") + 1) / 2)
-    upper = F.floor(F.col("n") / 2) + 1
-    hits = cum.select(
-        group,
-        F.when((F.col("upto") - F.col("c") < lower) & (lower <= F.col("upto")), F.col(value))
-         .alias("lo"),
-        F.when((F.col("upto") - F.col("c") < upper) & (upper <= F.col("upto")), F.col(value))
-         .alias("hi"),
-    )
-    return hits.groupBy(group).agg(((F.max("lo") + F.max("hi")) / 2).alias("median"))
-
-
 def price_stats_by_state(landed: DataFrame) -> DataFrame:
     usable = usable_rows(landed).select("state", "price")
     stats = usable.groupBy("state").agg(

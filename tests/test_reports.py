@@ -1,6 +1,7 @@
 import pytest
 
 from casaflow.operators import reports as R
+from casaflow.operators.stats import exact_median
 from casaflow.operators.listings import USABLE_ROWS_SQL
 from tests.conftest import folder
 from tests.oracle import assert_matches, duck
@@ -24,7 +25,7 @@ def test_matches_reference_sql(spark, scale, job, sql):
 def test_exact_median_even_and_odd_groups(spark):
     rows = [("a", 1.0), ("a", 5.0), ("a", 2.0), ("a", 2.0), ("b", 3.0), ("b", 7.0), ("c", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["median"] for r in R.exact_median(df, "g", "v").collect()}
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v", accuracy=4).collect()}
     assert got == {"a": 2.0, "b": 5.0, "c": 4.0}
 
 
