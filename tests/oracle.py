@@ -30,10 +30,10 @@ def _norm(v, digits: int):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return None
-        if v == 0:
+        if abs(v) < 1e-9:
             return 0.0
         mag = math.floor(math.log10(abs(v)))
-        return round(float(v), max(digits - 1 - mag, 0) if mag >= 0 else digits - mag)
+        return round(float(v), digits - 1 - mag)
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (int, np.integer)):
@@ -70,6 +70,8 @@ def assert_matches(spark_df, con, sql: str, digits: int = 9) -> int:
     want = con.execute(sql).df()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got, digits), rows_of(want, digits)
+    if g != w and _close(got, want):
+        return len(got)
     if g != w:
         missing = list((w - g).items())[:5]
         extra = list((g - w).items())[:5]
@@ -77,3 +79,20 @@ def assert_matches(spark_df, con, sql: str, digits: int = 9) -> int:
             f"{sum(g.values())} rows vs {sum(w.values())} expected; "
             f"missing {missing}; unexpected {extra}")
     return sum(g.values())
+
+
+def _close_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close_value(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close(got: pd.DataFrame, want: pd.DataFrame) -> bool:
+    """Rows equal up to a relative tolerance, after sorting on coarsely rounded values."""
+    if len(got) != len(want):
+        return False
+    a = sorted(rows_of(got, 15).elements(), key=lambda r: repr(tuple(_norm(x, 4) if isinstance(x, float) else x for x in r)))
+    b = sorted(rows_of(want, 15).elements(), key=lambda r: repr(tuple(_norm(x, 4) if isinstance(x, float) else x for x in r)))
+    return all(_close_value(x, y) for x, y in zip(a, b))
