@@ -39,8 +39,9 @@ def _norm(v, digits: int):
     if isinstance(v, (int, np.integer)):
         return int(v)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return pd.Timestamp(v).tz_localize(None).isoformat() if pd.Timestamp(v).tzinfo else \
-            pd.Timestamp(v).isoformat()
+        t = pd.Timestamp(v)
+        t = t.tz_localize(None) if t.tzinfo else t
+        return t.date().isoformat() if t == t.normalize() else t.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
