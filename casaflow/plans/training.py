@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from casaflow.models.boosting import BoostParams, BoosterModel, HistogramBooster
 from casaflow.models.isolation import uniform_hash
+from casaflow.models.neural import NetParams, NetworkTrainer, nystroem_features
 from casaflow.plans.dataset import NON_LEAKING, load_train_test, prepared_root
 
 SEED = 42
@@ -137,3 +138,56 @@ def run_boosting_cv(spark: SparkSession, folder: str, rounds: int = 20, **overri
                                       "mae_mean double, mae_std double")
     return out.withColumn("kept", F.col("round") <= kept).withColumn(
         "objective", F.lit(objective))
+
+
+# ---------------------------------------------------------------------------
+# Support vector regression and networks
+
+
+def run_fit_svr_linear(spark: SparkSession, folder: str, c: float = 1.0,
+                       epochs: int = 30) -> DataFrame:
+    """Epsilon-insensitive (0.1) linear SVR, valuing the test rows."""
+    train, test = prepared_frames(spark, folder)
+    fit_rows, valid = hold_out(train)
+    params = NetParams(hidden=[], loss="epsilon_insensitive", epsilon=0.1, c=c,
+                       learning_rate=0.01, batch_size=256, epochs=epochs, patience=5)
+    model = NetworkTrainer(list(NON_LEAKING), params).fit(fit_rows, valid)
+    return test_predictions(model, test)
+
+
+def run_fit_svr_kernel(spark: SparkSession, folder: str, kernel: str = "rbf", c: float = 1.0,
+                       landmarks: int = 100, epochs: int = 30) -> DataFrame:
+    """Kernel SVR (RBF, or polynomial of degree 3) through Nyström features."""
+    train, test = prepared_frames(spark, folder)
+    fit_rows, valid = hold_out(train)
+    mapper, cols = nystroem_features(fit_rows, list(NON_LEAKING), landmarks, kernel)
+    params = NetParams(hidden=[], loss="epsilon_insensitive", epsilon=0.1, c=c,
+                       learning_rate=0.01, batch_size=256, epochs=epochs, patience=5)
+    model = NetworkTrainer(cols, params).fit(mapper(fit_rows), mapper(valid))
+    return test_predictions(model, mapper(test))
+
+
+def run_fit_mlp(spark: SparkSession, folder: str, epochs: int = 200) -> DataFrame:
+    """One hidden layer of 100 rectified units trained with Adam for up to 200 epochs."""
+    train, test = prepared_frames(spark, folder)
+    fit_rows, valid = hold_out(train)
+    params = NetParams(hidden=[100], learning_rate=1e-3, batch_size=200, epochs=epochs,
+                       patience=10)
+    model = NetworkTrainer(list(NON_LEAKING), params).fit(fit_rows, valid)
+    return test_predictions(model, test)
+
+
+def run_fit_deep_network(spark: SparkSession, folder: str, epochs: int = 40,
+                         learning_rate: float = 1e-5) -> DataFrame:
+    """Ten hidden rectified layers as wide as the input, dropout 0.05, Adam, batch 2048.
+
+    Training stops after 200 epochs without a validation gain or at the epoch
+    budget, whichever comes first.
+    """
+    train, test = prepared_frames(spark, folder)
+    fit_rows, valid = hold_out(train)
+    width = len(NON_LEAKING)
+    params = NetParams(hidden=[width] * 10, dropout=0.05, learning_rate=learning_rate,
+                       batch_size=2048, epochs=epochs, patience=200)
+    model = NetworkTrainer(list(NON_LEAKING), params).fit(fit_rows, valid)
+    return test_predictions(model, test)
