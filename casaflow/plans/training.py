@@ -13,10 +13,11 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.models.boosting import BoostParams, BoosterModel, HistogramBooster
+from casaflow.models.boosting import BoostParams, BoosterModel, HistogramBooster, bin_edges
 from casaflow.models.isolation import uniform_hash
 from casaflow.models.neural import NetParams, NetworkTrainer, nystroem_features
 from casaflow.plans.dataset import NON_LEAKING, load_train_test, prepared_root
+from casaflow.session import fresh_path
 
 SEED = 42
 VALIDATION_SHARE = 0.1
@@ -107,12 +108,18 @@ def boosting_cv(train: DataFrame, params: BoostParams, features=NON_LEAKING, k:
     improving for ``early_stopping`` rounds, and the objective is minus the
     squared mean RMSE at that round.
     """
-    folded = hash_folds(train, k, seed)
-    fixed = BoostParams(**{**params.__dict__, "early_stopping": params.rounds + 1})
+    spark = train.sparkSession
+    booster = HistogramBooster(list(features), "label", BoostParams(
+        **{**params.__dict__, "early_stopping": params.rounds + 1}))
+    edges = bin_edges(train, list(features), params.bins)
+    staged = fresh_path(spark, "cv-bins")
+    hash_folds(booster.prepare(train, edges).withColumnRenamed("y", "label"), k, seed).write.parquet(
+        staged)
+    folded = spark.read.parquet(staged)
     curves = []
     for fold in range(k):
-        model = fit_booster(folded.filter(F.col("fold") != fold), fixed, features,
-                            valid=folded.filter(F.col("fold") == fold))
+        model = booster.fit(folded.filter(F.col("fold") != fold),
+                            valid=folded.filter(F.col("fold") == fold), edges=edges)
         curves.append(model.validation_curve())
     rounds = min(len(c) for c in curves)
     arr = np.array([[c[r] for r in range(rounds)] for c in curves])   # fold x round x 2

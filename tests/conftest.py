@@ -16,7 +16,7 @@ def folder(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[4]", app_name="casaflow-tests", extra_conf=conf)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="casaflow-ck-"))
