@@ -62,15 +62,15 @@ def fit_booster(train: DataFrame, params: BoostParams, features=NON_LEAKING,
     return HistogramBooster(list(features), "label", params).fit(train, valid)
 
 
-# Depth-wise booster settings used when none are given: the midpoints of the
-# tuning bounds for depth and rate, and the booster's usual penalties.
-DEFAULT_TREE_PARAMS = dict(max_depth=6, eta=0.1, min_child_weight=1.0, subsample=0.8,
-                           colsample=0.8, gamma=0.0, reg_lambda=1.0, reg_alpha=0.0, rounds=40,
+# Depth-wise booster settings used when none are given: a middle depth, a
+# quick rate, and the booster's usual penalties.
+DEFAULT_TREE_PARAMS = dict(max_depth=5, eta=0.3, min_child_weight=1.0, subsample=0.8,
+                           colsample=0.8, gamma=0.0, reg_lambda=1.0, reg_alpha=0.0, rounds=20,
                            early_stopping=10)
 
 # Symmetric-tree settings used when none are given.
-DEFAULT_OBLIVIOUS_PARAMS = dict(max_depth=6, eta=0.1, reg_lambda=3.0, bagging_temperature=1.0,
-                                rounds=40, early_stopping=10, oblivious=True)
+DEFAULT_OBLIVIOUS_PARAMS = dict(max_depth=5, eta=0.3, reg_lambda=3.0, bagging_temperature=1.0,
+                                rounds=20, early_stopping=10, oblivious=True)
 
 
 def run_fit_boosted_trees(spark: SparkSession, folder: str, **overrides) -> DataFrame:
@@ -136,7 +136,7 @@ def boosting_cv(train: DataFrame, params: BoostParams, features=NON_LEAKING, k:
     return rows, -best * best, best_round
 
 
-def run_boosting_cv(spark: SparkSession, folder: str, rounds: int = 20, **overrides) -> DataFrame:
+def run_boosting_cv(spark: SparkSession, folder: str, rounds: int = 5, **overrides) -> DataFrame:
     """Five-fold RMSE and MAE per boosting round, with the resulting objective."""
     train, _ = prepared_frames(spark, folder)
     params = BoostParams(**(DEFAULT_TREE_PARAMS | {"rounds": rounds} | overrides))
