@@ -98,9 +98,10 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: i
     targets = written(source_targets(rows, weights, passes), "targets")
     slots = written(schedule(targets, max(1, ceil(total / slot_words))), "slots")
     blocks = slots.groupBy("source_key").agg(F.count("*").alias("blocks"))
-    plan = targets.join(blocks, "source_key", "left").withColumn(
+    # written, so that its true size is known and a hot source's documents needn't be dealt by source
+    plan = written(targets.join(blocks, "source_key", "left").withColumn(
         "block_words", F.greatest(F.lit(1), F.ceil(F.col("words") / F.coalesce("blocks", F.lit(1))))).select(
-        "source_key", "source_size", "target", "words", "block_words")
+        "source_key", "source_size", "target", "words", "block_words"), "plan")
 
     shuffled = rows.drop("source").withColumn("order", F.xxhash64("doc_id", "text_key", F.lit("shuffle")))
     shuffled = shuffled.withColumn("part", F.pmod("order", F.lit(ceil(sqrt(max(1, count))))))
