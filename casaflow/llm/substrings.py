@@ -11,9 +11,10 @@ more places, in one document or in several. The search goes by fixed blocks:
 3. Around the matches, whole windows are compared, which extends each match
    to the maximal repeat. Their words are removed.
 
-Documents are read in chunks of about a million characters. A chunk sends
-each distinct hash once to the task that owns the hash's range, and gets back
-those that recur. A passage that a third of all documents share is thus one
+Documents are read in chunks. A chunk sends each distinct hash once to the task
+that owns the hash's range, and gets back those that recur. The number of chunks
+and of ranges grows with the square root of the corpus, so the parcels between
+them grow in proportion. A passage that a third of all documents share is thus one
 value per chunk, never one group.
 """
 
@@ -27,10 +28,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm.words import WordHashes, covered, runs, split_words
+from casaflow.llm.words import as_bytes, covered, runs, word_hashes
 from casaflow.sources.tables import read_table
 
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 14       # of a corpus that is one chunk; chunks grow with the square root
+LARGEST_CHUNK = 1 << 26
 _U64 = np.uint64
 _FLAGS = _U64(3)
 _INDEXED, _REPEATED = _U64(1), _U64(2)
@@ -99,10 +101,10 @@ def member(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
 
 
-def in_chunks(docs: DataFrame, text: str, chunk_chars: int) -> tuple[DataFrame, int]:
+def in_chunks(docs: DataFrame, text: str, chunk_chars: int = CHUNK_CHARS) -> tuple[DataFrame, int]:
     """Rows with a number ``_chunk``, and the number of bits in it. Equal rows share a chunk."""
     total = docs.agg(F.sum(F.length(text).cast("double"))).first()[0] or 0
-    bits = min(24, max(1, ceil(log2(max(1, total / chunk_chars)))))
+    bits = max(1, ceil(log2(max(1, total / chunk_chars)) / 2), ceil(log2(max(1, total / LARGEST_CHUNK))))
     spread = F.xxhash64(*[docs[c] for c in docs.columns if c != text][:1], F.length(text), F.substring(text, 1, 64))
     return docs.withColumn("_chunk", F.pmod(spread, F.lit(1 << bits)).cast("int")), bits
 
@@ -125,17 +127,17 @@ def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text",
     schema = chunked.schema
 
     def probes(rows: pd.DataFrame) -> pd.DataFrame:
-        table, keys = WordHashes(), []
+        keys = []
         for value in rows[text]:
-            found = near.keys(runs(table.of(split_words(value)), block))
+            found = near.keys(runs(word_hashes(as_bytes(value))[0], block))
             found[::block] |= _INDEXED
             keys.append(found)
         return near.parcels(rows["_chunk"].iloc[0], np.concatenate(keys))
 
     def windows(rows: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
-        table, known, keys = WordHashes(), near.gather(hits), [np.empty(0, _U64)]
+        known, keys = near.gather(hits), [np.empty(0, _U64)]
         for value in rows[text] if len(known) else ():
-            hashes = table.of(split_words(value))
+            hashes, _ = word_hashes(as_bytes(value))
             if len(hashes) >= window:
                 hit = member(near.keys(runs(hashes, block)), known)
                 if hit.any():
@@ -146,18 +148,19 @@ def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text",
         return full.parcels(rows["_chunk"].iloc[0] if len(rows) else 0, np.concatenate(keys))
 
     def cut(rows: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
-        table, known = WordHashes(), full.gather(hits)
+        known = full.gather(hits)
         counts, removed, kept = [], [], []
         for value in rows[text]:
-            words = split_words(value)
+            data = as_bytes(value)
+            hashes, _ = word_hashes(data)
             gone = 0
-            if len(known) and len(words) >= window:
-                starts = member(full.keys(runs(table.of(words), window)), known)
+            if len(known) and len(hashes) >= window:
+                starts = member(full.keys(runs(hashes, window)), known)
                 if starts.any():
-                    drop = covered(starts, window, len(words))
+                    drop = covered(starts, window, len(hashes))
                     gone = int(drop.sum())
-                    value = b" ".join([w for w, d in zip(words, drop.tolist()) if not d]).decode()
-            counts.append(len(words))
+                    value = b" ".join([w for w, d in zip(data.split(), drop.tolist()) if not d]).decode()
+            counts.append(len(hashes))
             removed.append(gone)
             kept.append(value)
         return rows.drop(columns="_chunk").assign(n_words=counts, n_removed=removed, kept_text=kept)
@@ -174,11 +177,6 @@ def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text",
         cut, ", ".join([*columns, "n_words long", "n_removed long", "kept_text string"]))
 
 
-def kept_digest(text: str | None) -> str:
-    """SHA-256 of the words of a text joined by one blank."""
-    return hashlib.sha256(b" ".join(split_words(text))).hexdigest()
-
-
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words and removed words of every document, with a digest of what is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
