@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from casaflow.llm.graph import connected_components
 from casaflow.llm.tables import written
-from casaflow.llm.words import WordHashes, mix, runs, split_words
+from casaflow.llm.words import as_bytes, mix, runs, word_hashes
 from casaflow.sources.tables import read_table
 
 BANDS, ROWS = 32, 4
@@ -43,9 +43,9 @@ _U32, _U64 = np.uint32, np.uint64
 _PIECE = 1 << 15  # shingles handled at once, so that they stay in the processor's cache
 
 
-def shingle_set(text: str | None, table: WordHashes, shingle: int) -> np.ndarray:
+def shingle_set(text: str | None, shingle: int) -> np.ndarray:
     """Sorted distinct shingles; a shorter text is one shingle, a text without words has none."""
-    words = table.of(split_words(text, lower=True))
+    words, _ = word_hashes(as_bytes(text, lower=True))
     if not len(words):
         return words
     return np.unique(runs(words, min(shingle, len(words))))
@@ -84,11 +84,10 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def _describe(shingle: int, bands: int, rows: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordHashes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                sets = [shingle_set(t, table, shingle) for t in part["text"]]
+                sets = [shingle_set(t, shingle) for t in part["text"]]
                 sizes = np.array([len(s) for s in sets], np.int64)
                 keys = np.zeros((len(sets), bands), np.int64)
                 if sizes.any():
@@ -101,19 +100,19 @@ def _describe(shingle: int, bands: int, rows: int):
 
 def _similar(shingle: int, threshold: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, seen = WordHashes(), OrderedDict()
+        seen = OrderedDict()
 
         def known(node: int, text: str) -> np.ndarray:
             if node not in seen:
                 if len(seen) >= 64:
                     seen.popitem(last=False)
-                seen[node] = shingle_set(text, table, shingle)
+                seen[node] = shingle_set(text, shingle)
             return seen[node]
 
         for batch in batches:
             keep = []
             for a, b, left, right in zip(batch["a"], batch["b"], batch["left"], batch["right"]):
-                x, y = shingle_set(left, table, shingle), known(b, right)
+                x, y = shingle_set(left, shingle), known(b, right)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= threshold * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
@@ -127,11 +126,10 @@ def _rare_partners(texts: DataFrame, shingle: int, threshold: int) -> DataFrame:
     whatever is rarer isn't shared.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordHashes()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
-                sets = [shingle_set(text, table, shingle) for text in part["text"]]
+                sets = [shingle_set(text, shingle) for text in part["text"]]
                 sizes = np.array([len(s) for s in sets])
                 yield pd.DataFrame({"node": np.repeat(part["node"].to_numpy(), sizes),
                                     "root": np.repeat(part["root"].to_numpy(), sizes),

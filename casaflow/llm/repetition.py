@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm.words import WordHashes, covered, runs
+from casaflow.llm.words import as_bytes, covered, runs, word_hashes
 from casaflow.sources.tables import read_table
 
 # Largest share of a text's characters inside repeated runs, by run length in words.
@@ -42,25 +42,22 @@ def repeated_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return covered(starts, length, len(hashes))
 
 
-def measure(text: str | None, table: WordHashes) -> tuple:
+def measure(text: str | None) -> tuple:
     """Counts and verdict for one text, in the order of the result's columns after ``doc_id``."""
     text = text or ""
-    lines = [line.encode("utf-8", "replace") for line in text.split("\n")]
-    words, seen, repeated_lines, repeated_bytes = [], set(), 0, 0
-    for line in lines:
-        own = line.split()
-        if own:
-            if line in seen:
-                repeated_lines += 1
-                repeated_bytes += sum(map(len, own))
+    data = as_bytes(text)
+    seen, repeated_lines, repeated_bytes = set(), 0, 0
+    for line in data.split(b"\n"):
+        if line in seen:
+            repeated_lines += 1
+            repeated_bytes += len(b"".join(line.split()))
+        elif line.strip():
             seen.add(line)
-            words += own
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    words, sizes = word_hashes(data)
     total = int(sizes.sum())
-    hashes = table.of(words)
     in_eight, worst, verdict = 0, 0.0, True
     for length, limit in RUN_LIMITS.items():
-        inside = repeated_runs(hashes, length)
+        inside = repeated_runs(words, length)
         share = float(sizes[inside].sum()) / max(total, 1)
         worst, verdict = max(worst, share), verdict and share <= limit
         if length == 8:
@@ -81,10 +78,9 @@ def repetition_report(docs: DataFrame) -> DataFrame:
     the job is one pass without a shuffle.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordHashes()
         names = [c.split()[0] for c in _SCHEMA.split(", ")]
         for batch in batches:
-            rows = [(i, *measure(t, table)) for i, t in zip(batch["doc_id"], batch["text"])]
+            rows = [(i, *measure(t)) for i, t in zip(batch["doc_id"], batch["text"])]
             yield pd.DataFrame(rows, columns=names)
 
     return docs.select("doc_id", "text").mapInPandas(run, _SCHEMA)

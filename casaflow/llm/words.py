@@ -1,44 +1,54 @@
 """Words of a text as 64-bit hashes, shared by the text operators.
 
 A word is a run of bytes other than the six ASCII white-space characters
-(blank, tab, line feed, vertical tab, form feed, carriage return). That is
-exactly how ``bytes.split()`` cuts, so texts are handled as UTF-8 bytes.
+(blank, tab, line feed, vertical tab, form feed, carriage return), as
+``bytes.split()`` cuts. Texts are handled as UTF-8 bytes.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _MULTIPLIER = 0x9E3779B97F4A7C13
 _U64 = np.uint64
 
+_powers = [np.ones(1, _U64), np.ones(1, _U64)]
 
-class WordHashes(dict):
-    """Hash of each word seen; frequent words are hashed once per task."""
 
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self.limit = limit
+def _powers_upto(size: int) -> list[np.ndarray]:
+    """Powers of the multiplier and of its inverse, kept for the longest text so far."""
+    if len(_powers[0]) < size:
+        for i, base in enumerate((_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64))):
+            steps = np.full(max(size, 1 << 16), base, _U64)
+            steps[0] = 1
+            _powers[i] = np.cumprod(steps)
+    return _powers
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), _U64, len(words))
+def as_bytes(text: str | None, lower: bool = False) -> bytes:
+    """UTF-8 of a text; ``lower`` changes A-Z only. Null is empty."""
+    data = (text or "").encode("utf-8", "replace")
+    return data.lower() if lower else data
 
 
-def split_words(text: str | None, lower: bool = False) -> list[bytes]:
-    """Words of a text; ``lower`` changes A-Z only. Null has none."""
-    if not text:
-        return []
-    data = text.encode("utf-8", "replace")
-    return (data.lower() if lower else data).split()
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a text and the word's length in bytes.
+
+    A word's hash is a polynomial in its bytes, taken as the difference of two
+    running sums over the text, so that all words are hashed at once.
+    """
+    letters = np.frombuffer(data, np.uint8)
+    inside = np.zeros(len(letters) + 2, bool)
+    # white space is 9 to 13 and 32; smaller bytes wrap around to large ones
+    np.logical_and(letters != 32, letters - np.uint8(9) > 4, out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverses = _powers_upto(len(letters) + 1)
+    sums = np.zeros(len(letters) + 1, _U64)
+    np.cumsum((letters + _U64(1)) * powers[:len(letters)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts]), ends - starts
 
 
 def mix(x: np.ndarray) -> np.ndarray:
