@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from math import ceil
 
 import numpy as np
@@ -27,60 +30,73 @@ SEQUENCE = 2048
 END_ID = 1
 GROUP_ROWS = 400
 VOCABULARY = "word_bpe_49k.json"
+_STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?!\S)")
 
 
 class TextEncoder(dict):
     """Ids of a text, word by word, with the ids of words seen before at hand.
 
-    The vocabulary never joins characters across white space, so a text's ids
-    are those of its words in turn.
+    The vocabulary ignores case and never joins characters across white space,
+    nor a letter or digit with a full stop or comma. So a text's ids are those of
+    its lower-cased words and stops in turn.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 800_000):
         super().__init__()
         from tokenizers import Tokenizer
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
 
     def of(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, without an end mark."""
-        split = [(t or "").split() for t in texts]
-        new = list({w for words in split for w in words if w not in self})
+        split = [_STOP.sub(rb" \1", (t or "").encode("utf-8", "replace").lower()).split() for t in texts]
+        new = list(set().union(*split).difference(self))
         if len(self) + len(new) > self.limit:
             self.clear()
-            new = list({w for words in split for w in words})
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(code.ids, "<u4").tobytes()
+            new = list(set().union(*split))
+        codes = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.update(zip(new, [struct.pack(f"<{len(ids)}I", *ids) for ids in (code.ids for code in codes)]))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
-def balanced_windows(sizes: list[int], windows: int) -> list[list[int]]:
-    """Deal items to windows of nearly equal load by largest differencing first."""
-    heap = []
-    for i, size in enumerate(sizes):
-        loads = np.zeros(windows, np.int64)
-        loads[0] = size
-        heap.append((-size, i, loads, [[i]] + [[] for _ in range(windows - 1)]))
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks of a worker process."""
+    return TextEncoder(path)
+
+
+def balanced_windows(sizes: list[int], windows: int) -> np.ndarray:
+    """Window of each item, dealt for nearly equal loads by largest differencing first."""
+    loads = [np.zeros(windows, np.int64) for _ in sizes]    # of each partition, largest first
+    for own, size in zip(loads, sizes):
+        own[0] = size
+    heap, merges = [(-size, i) for i, size in enumerate(sizes)], []
     heapq.heapify(heap)
     while len(heap) > 1:
-        _, i, a, own = heapq.heappop(heap)
-        _, _, b, other = heapq.heappop(heap)
-        loads = a + b[::-1]                      # largest of one meets smallest of the other
-        order = np.argsort(-loads, kind="stable")
-        merged = [x + y if y else x for x, y in zip(own, reversed(other))]
-        loads = loads[order]
-        loads_gap = int(loads[0] - loads[-1])
-        heapq.heappush(heap, (-loads_gap, i, loads, [merged[k] for k in order]))
-    return heap[0][3] if heap else []
-
-
-def pack_rests(sizes: list[int], capacity: int) -> list[list[int]]:
-    """Windows of at most ``capacity``, as few as differencing reaches."""
+        _, a = heapq.heappop(heap)
+        _, b = heap[0]
+        merged = loads[a] + loads[b][::-1]       # largest of one meets smallest of the other
+        order = np.argsort(-merged, kind="stable")
+        merges.append((a, b, order))
+        loads.append(merged[order])
+        loads[a] = loads[b] = None
+        heapq.heapreplace(heap, (int(loads[-1][-1] - loads[-1][0]), len(loads) - 1))
+    place = {len(loads) - 1: np.arange(windows)}
+    for merged, (a, b, order) in zip(range(len(loads) - 1, len(sizes) - 1, -1), reversed(merges)):
+        own = np.empty(windows, np.int64)
+        own[order] = place.pop(merged)
+        place[a], place[b] = own, own[::-1]
+    return np.array([place[i][0] for i in range(len(sizes))], np.int64)
+
+
+def pack_rests(sizes: list[int], capacity: int) -> np.ndarray:
+    """Window of each item, with at most ``capacity`` in each and as few windows as differencing reaches."""
     windows = max(1, ceil(sum(sizes) / capacity))
-    while True:
-        packed = balanced_windows(sizes, windows)
-        if all(sum(sizes[i] for i in w) <= capacity for w in packed):
-            return [w for w in packed if w]
+    while len(sizes):
+        found = balanced_windows(sizes, windows)
+        if np.bincount(found, sizes).max() <= capacity:
+            return found
         windows += 1
+    return np.empty(0, np.int64)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end_id: int = END_ID,
@@ -98,7 +114,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = TextEncoder(vocabulary), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part, out = batch.iloc[at:at + 200], []
@@ -115,12 +131,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end
         group = group.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=False, ignore_index=True)
         whole = int((group["length"] == length).sum())
         sequence, offset = np.arange(len(group)), np.zeros(len(group), np.int64)
-        sizes = group["length"].tolist()
-        for number, window in enumerate(pack_rests(sizes[whole:], length)):
-            at = 0
-            for i in window:
-                sequence[whole + i], offset[whole + i] = whole + number, at
-                at += sizes[whole + i]
+        rests = group["length"].iloc[whole:]
+        window = pack_rests(rests.tolist(), length)
+        sequence[whole:] = whole + window
+        offset[whole:] = rests.groupby(window).cumsum() - rests
         group["sequence_id"] = (np.int64(group["pack"].iloc[0]) << 32) + sequence
         group["offset"] = offset
         return group.drop(columns="pack")
