@@ -22,7 +22,7 @@ from casaflow.llm.samples import fold, sample_by_label
 from casaflow.sources.tables import read_table
 
 FEATURES = 1 << 14
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _SLICES = 8
@@ -72,16 +72,15 @@ def probabilities(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit_ftrl(x: np.ndarray, y: np.ndarray, classes: int, epochs: int = 12, rate: float = 1.0,
+def fit_ftrl(x: np.ndarray, y: np.ndarray, use: np.ndarray, classes: int, epochs: int = 12, rate: float = 1.0,
              l1: float = 0.02, l2: float = 0.01, batch: int = 64, seed: int = 7) -> np.ndarray:
-    """Weights of a multinomial logistic regression; the last row is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    """Weights of a multinomial logistic regression on the rows ``use`` of ``x``."""
     z, n = np.zeros((x.shape[1], classes)), np.zeros((x.shape[1], classes))
     w = np.zeros_like(z)
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
-        order = rng.permutation(len(x))
-        for at in range(0, len(x), batch):
+        order = rng.permutation(use)
+        for at in range(0, len(order), batch):
             rows = x[order[at:at + batch]]
             error = probabilities(rows @ w)
             error[np.arange(len(rows)), y[order[at:at + batch]]] -= 1
@@ -135,14 +134,16 @@ def train_languages(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Language
     labels = sorted(sample["lang"].unique())
     if not labels:
         return LanguageModel([], idf, np.zeros((FEATURES + 1, 0)))
-    counts = np.zeros((len(sample), FEATURES), np.float32)
+    x = np.zeros((len(sample), FEATURES + 1), np.float32)       # the last column is the bias
     for i, (at, n) in enumerate(zip(sample["at"], sample["n"])):
-        counts[i, np.frombuffer(at, "<u2")] = np.frombuffer(n, "<u4")
-    x, y = weighted(counts, idf), sample["lang"].map({v: i for i, v in enumerate(labels)}).to_numpy()
-    kept = np.arange(len(x)) % 5 == 4
-    w = fit_ftrl(x[~kept], y[~kept], len(labels)) if (~kept).any() else np.zeros((FEATURES + 1, len(labels)))
-    if kept.any():
-        w = w / fit_temperature(x[kept] @ w[:-1] + w[-1], y[kept])
+        at = np.frombuffer(at, "<u2")
+        row = np.frombuffer(n, "<u4") * idf[at]
+        x[i, at] = row / max(np.sqrt(row @ row), 1e-9)
+    x[:, -1] = 1
+    y, rows = sample["lang"].map({v: i for i, v in enumerate(labels)}).to_numpy(), np.arange(len(x))
+    w, kept = fit_ftrl(x, y, rows[rows % 5 != 4], len(labels)), rows[rows % 5 == 4]
+    if len(kept):
+        w = w / fit_temperature(x[kept] @ w, y[kept])
     return LanguageModel(labels, idf, w)
 
 

@@ -41,10 +41,13 @@ class TextEncoder(dict):
     its lower-cased words and stops in turn.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 1_200_000):
         super().__init__()
         from tokenizers import Tokenizer
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        vocabulary = self.tokenizer.get_vocab()
+        self.final = np.zeros(max(vocabulary.values()) + 1, bool)       # ids that end a word
+        self.final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def of(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, without an end mark."""
@@ -53,11 +56,24 @@ class TextEncoder(dict):
         if len(self) + len(new) > self.limit:
             self.clear()
             new = list(set().union(*split))
-        codes = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update(zip(new, [struct.pack(f"<{len(ids)}I", *ids) for ids in (code.ids for code in codes)]))
+        self.learn(new)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words; those of letters only go as one text, cut again where a word ends."""
+        plain = [(w, t) for w in words if (t := w.decode()).isalpha()]
+        code = self.tokenizer.encode_batch_fast([" ".join(t for _, t in plain)], add_special_tokens=False)[0].ids
+        ids = np.array(code, "<u4")
+        ends = 4 * (np.flatnonzero(self.final[ids]) + 1) if code else np.empty(0, int)
+        if len(ends) == len(plain):
+            data, ends = ids.tobytes(), ends.tolist()
+            self.update(zip((w for w, _ in plain), map(data.__getitem__, map(slice, [0, *ends], ends))))
+        rest = [w for w in words if w not in self]
+        codes = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.update(zip(rest, [struct.pack(f"<{len(i)}I", *i) for i in (c.ids for c in codes)]))
+
+
 @cache
 def text_encoder(path: str) -> TextEncoder:
     """One encoder for all tasks of a worker process."""
