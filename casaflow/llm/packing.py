@@ -52,13 +52,13 @@ class TextEncoder(dict):
     def of(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, without an end mark."""
         split = [_STOP.sub(rb" \1", (t or "").encode("utf-8", "replace").lower()).split() for t in texts]
-        new = list(set().union(*split).difference(self))
+        found = [list(map(self.get, words)) for words in split]
+        new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
         if len(self) + len(new) > self.limit:
             self.clear()
-            new = list(set().union(*split))
-        self.learn(new)
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
+        self.learn(list(new))
+        return [b"".join([self[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
+                for words, ids in zip(split, found)]
 
     def learn(self, words: list[bytes]) -> None:
         """Encode words; those of letters only go as one text, cut again where a word ends."""
