@@ -1,6 +1,6 @@
 """Packing of tokenised documents into sequences of one length with little padding.
 
-Every document is cut into whole sequences and one rest. The rests of some
+Every document is cut into whole sequences and one rest. The rests of a few
 hundred documents at a time are packed by multiway differencing: each partial
 partition holds one load per window, and the two partitions with the largest
 imbalance are merged, largest loads onto smallest. The windows end up nearly
@@ -28,7 +28,7 @@ from casaflow.sources.tables import read_table
 
 SEQUENCE = 2048
 END_ID = 1
-GROUP_ROWS = 400
+GROUP_ROWS = 256
 VOCABULARY = "word_bpe_49k.json"
 _STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?!\S)")
 
@@ -132,8 +132,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, end = text_encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part, out = batch.iloc[at:at + 200], []
+            for at in range(0, len(batch), 500):
+                part, out = batch.iloc[at:at + 500], []
                 for doc, group, ids in zip(part["doc_id"], part["pack"], encoder.of(list(part["text"]))):
                     ids += end
                     total = len(ids) // 4
