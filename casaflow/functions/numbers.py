@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casaflow.functions.text import strip
+
 # Decimal number: sign, digits[.fraction] or .fraction, optional exponent.
-# ``\z`` anchors at the very end, so a trailing line break never matches.
+# ``\z`` anchors at the very end.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The six home features that are imputed, in the modelling order.
@@ -34,18 +36,18 @@ def _col(c: str | Column) -> Column:
 
 def is_missing(c: str | Column) -> Column:
     """True for null, blank or ``NA`` text."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return _col(c).isNull() | (t == F.lit("")) | (t == F.lit("NA"))
 
 
 def parses(c: str | Column) -> Column:
     """True when the trimmed text is a decimal number."""
-    return F.coalesce(F.trim(_col(c)).rlike(NUMBER_PATTERN), F.lit(False))
+    return F.coalesce(strip(c).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def parse_number(c: str | Column) -> Column:
     """The number a text value holds, or null when it is missing or junk."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 

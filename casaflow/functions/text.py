@@ -10,6 +10,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
+
+
+def strip(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def scrub_question_marks(c: str | Column) -> Column:
     """Replace every ``?`` by one space, as the landing store's reader does."""
     return F.translate(_col(c), "?", " ")
@@ -17,12 +25,12 @@ def scrub_question_marks(c: str | Column) -> Column:
 
 def normalise_city(c: str | Column) -> Column:
     """Trim, squeeze inner white space to one blank and lower-case."""
-    return F.lower(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+    return F.lower(F.regexp_replace(strip(c), r"\s+", " "))
 
 
 def normalise_state(c: str | Column) -> Column:
     """Trim and upper-case a state code."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(strip(c))
 
 
 def partition_key(state: str | Column, city: str | Column) -> Column:

@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casaflow.functions.text import normalise_city, normalise_state
+from casaflow.functions.text import normalise_city, normalise_state, strip
 from casaflow.session import fresh_path
 from casaflow.sources.tables import read_table
 
 # e-mail shape: one '@', a non-empty local part, then two or more non-empty
 # dot-separated labels; no white space anywhere.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+\z"
+EMAIL_PATTERN = r"^[^@\s\p{Z}]+@[^@\s\p{Z}.]+(\.[^@\s\p{Z}.]+)+\z"
 USERNAME_MIN, USERNAME_MAX = 2, 20
 
 
 def _blank(c: str) -> F.Column:
-    return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+    return F.col(c).isNull() | (strip(c) == "")
 
 
 def form_reasons() -> F.Column:

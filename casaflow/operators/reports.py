@@ -141,7 +141,7 @@ def city_coverage_report(city_log: DataFrame, landed: DataFrame,
         F.countDistinct("property_id").alias("properties"),
         F.max("landed_at").alias("last_landed_at"))
     logged = city_log.select(
-        "city_id", partition_key("state", "city").alias("key"),
+        "city_id", F.upper(partition_key("state", "city")).alias("key"),
         F.coalesce(F.col("sold_collected_at") < stale_before(as_of), F.lit(False)).alias("stale"))
     joined = logged.join(per_key, "key", "left")
     return joined.select(
@@ -239,7 +239,7 @@ SELECT c.city_id, coalesce(k.landed_rows, 0) AS landed_rows, coalesce(k.properti
        coalesce(c.sold_collected_at < TIMESTAMP '2021-03-01 00:00:00' - INTERVAL 365 DAY, false)
          AS stale
 FROM city_log c
-LEFT JOIN k ON k.key = upper(c.state) || '-' || upper(c.city) || '.tgz'"""
+LEFT JOIN k ON k.key = upper(c.state || '-' || c.city || '.tgz')"""
 
 ERROR_BY_STATE_SQL = "WITH " + USABLE_ROWS_SQL + """,
 ps AS (SELECT property_id, min(state) AS state FROM usable GROUP BY property_id)

@@ -42,7 +42,7 @@ def test_landing_replaces_only_batch_cities(spark, odd, scratch):
                                    read_table(spark, odd, "api_pages"), store)
     got = first.select("property_id", "partition_key", "origin").toPandas()
     batch = P.listing_batch(read_table(spark, odd, "api_pages")).toPandas()
-    keys = set(batch.partition_key)
+    keys = {key.upper() for key in batch.partition_key}
     landed = read_table(spark, odd, "landed_listings").select(
         F.upper("source_key").alias("k")).toPandas()
     kept = landed[~landed.k.isin(keys)]
@@ -90,3 +90,23 @@ def test_gzip_objects_align_by_name(spark, scratch):
     assert sorted(r.beds for r in scrubbed.collect() if r.beds) == [" ", "3"]
     typed = CS.coerce_numeric(df.drop("path"))
     assert dict(typed.dtypes) == {"property_id": "double", "price": "double", "beds": "string"}
+
+
+def test_city_keys_ignore_case(spark, scratch):
+    """A landed city is found, and its rows are replaced, whatever the case of its key."""
+    import json
+
+    from casaflow.operators.reports import city_coverage_report
+    from casaflow.plans.collection import land_city_partitions
+
+    landed = spark.read.parquet(folder("sf0.001") + "/landed_listings.parquet").limit(2).drop("source_key")
+    landed = landed.crossJoin(spark.createDataFrame([("TX-Elm.tgz",), ("TX-Oak.tgz",)], "source_key string"))
+    log = spark.createDataFrame([(1, "elm", "tx", None), (2, "Ash", "TX", None)],
+                                "city_id long, city string, state string, sold_collected_at timestamp")
+    rows = {r["city_id"]: r["landed_rows"] for r in city_coverage_report(log, landed).collect()}
+    assert rows == {1: 2, 2: 0}
+    body = json.dumps({"returned_rows": 1, "properties": [{"property_id": 9}]})
+    pages = spark.read.parquet(folder("sf0.001") + "/api_pages.parquet").where("api = 'sold'").limit(1)
+    pages = pages.withColumns({"city": F.lit("ELM"), "state_code": F.lit("TX"), "body": F.lit(body)})
+    out = land_city_partitions(landed, pages, f"{scratch}/store").select("partition_key", "origin").collect()
+    assert sorted(map(tuple, out)) == [("TX-ELM.tgz", "new"), ("TX-OAK.TGZ", "kept"), ("TX-OAK.TGZ", "kept")]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from casaflow.sources import fetch as FE
 from tests.conftest import folder
 from tests.oracle import duck
+from tests.recorded_service import fetch_recorded_pages
 
 
 class ScriptedTransport:
@@ -40,7 +41,7 @@ def test_retries_and_repeat_of_failed_later_page(spark, scratch):
 
 
 def test_recorded_run_fetches_every_planned_page(spark, small):
-    out = FE.run_fetch_pages(spark, small).toPandas()
+    out = fetch_recorded_pages(spark, small).toPandas()
     con = duck(small)
     keys = con.execute("SELECT DISTINCT api, city, state_code FROM api_pages").df()
     first = out[out.req_offset == 0]

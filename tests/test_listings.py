@@ -24,10 +24,10 @@ def test_matches_reference_sql(spark, scale, job, sql):
 
 def test_number_parsing(spark):
     values = ["1", "2.5", " 245000 ", "1e6", "-3", ".5", "1,200", "0.25 acres", "3+", "studio",
-              "?", "NA", "", None, "1.", "12\n"]
+              "?", "NA", "", None, "1.", "12\n", "\t7 "]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(L.parse_number("v")).collect()]
-    assert got == [1.0, 2.5, 245000.0, 1e6, -3.0, 0.5] + [None] * 10
+    assert got == [1.0, 2.5, 245000.0, 1e6, -3.0, 0.5] + [None] * 9 + [12.0, 7.0]
 
 
 def test_state_codes_follow_first_appearance(spark):
