@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -30,7 +29,6 @@ SEQUENCE = 2048
 END_ID = 1
 GROUP_ROWS = 256
 VOCABULARY = "word_bpe_49k.json"
-_STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?!\S)")
 
 
 class TextEncoder(dict):
@@ -38,7 +36,7 @@ class TextEncoder(dict):
 
     The vocabulary ignores case and never joins characters across white space,
     nor a letter or digit with a full stop or comma. So a text's ids are those of
-    its lower-cased words and stops in turn.
+    its lower-cased words in turn, and a word with a stop has those of both.
     """
 
     def __init__(self, path: str, limit: int = 1_200_000):
@@ -51,7 +49,7 @@ class TextEncoder(dict):
 
     def of(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, without an end mark."""
-        split = [_STOP.sub(rb" \1", (t or "").encode("utf-8", "replace").lower()).split() for t in texts]
+        split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
         found = [list(map(self.get, words)) for words in split]
         new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
         if len(self) + len(new) > self.limit:
@@ -62,6 +60,8 @@ class TextEncoder(dict):
 
     def learn(self, words: list[bytes]) -> None:
         """Encode words; those of letters only go as one text, cut again where a word ends."""
+        stopped = [w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
+        words = {*words, *(w[:-1] for w in stopped), b".", b","}.difference(stopped, self)
         plain = [(w, t) for w in words if (t := w.decode()).isalpha()]
         code = self.tokenizer.encode_batch_fast([" ".join(t for _, t in plain)], add_special_tokens=False)[0].ids
         ids = np.array(code, "<u4")
@@ -72,6 +72,7 @@ class TextEncoder(dict):
         rest = [w for w in words if w not in self]
         codes = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
         self.update(zip(rest, [struct.pack(f"<{len(i)}I", *i) for i in (c.ids for c in codes)]))
+        self.update([(w, self[w[:-1]] + self[w[-1:]]) for w in stopped])
 
 
 @cache
