@@ -110,3 +110,17 @@ def test_city_keys_ignore_case(spark, scratch):
     pages = pages.withColumns({"city": F.lit("ELM"), "state_code": F.lit("TX"), "body": F.lit(body)})
     out = land_city_partitions(landed, pages, f"{scratch}/store").select("partition_key", "origin").collect()
     assert sorted(map(tuple, out)) == [("TX-ELM.tgz", "new"), ("TX-OAK.TGZ", "kept"), ("TX-OAK.TGZ", "kept")]
+
+
+def test_dead_letters_are_appended_once(spark, scratch):
+    """A later page that failed twice is logged; a rerun adds nothing, a new failure does."""
+    from casaflow.operators.pages import append_dead_letters
+
+    page = read_table(spark, folder("sf0.001"), "api_pages").where("api = 'sold'").limit(1)
+    failed = page.withColumns({"req_offset": F.lit(200).cast("long"), "http_status": F.lit(500),
+                               "body": F.lit(None).cast("string"), "attempt": F.explode(F.array(F.lit(1), F.lit(2)))})
+    other = failed.withColumn("req_offset", F.lit(400).cast("long"))
+    table = f"{scratch}/missed"
+    for pages, count in ((failed, 1), (failed, 1), (failed.union(other), 2)):
+        append_dead_letters(pages, table)
+        assert spark.read.parquet(table).count() == count
