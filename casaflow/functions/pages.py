@@ -1,9 +1,9 @@
 """Declared JSON shapes of the listings service and page predicates.
 
 Bodies are parsed with ``from_json`` against declared schemas, never with
-inference. A body that is null, truncated or not a JSON object parses to
-nulls, so it is never valid. ``http_status`` plays no part in validity: a
-page is judged by what its body says.
+inference. A body that is null, truncated, not a JSON object or followed by
+other text parses to null, so it is never valid. ``http_status`` plays no part
+in validity: a page is judged by what its body says.
 """
 
 from __future__ import annotations
@@ -71,18 +71,38 @@ SALE_HEAD = T.StructType([
     T.StructField("status", T.DoubleType()),
     T.StructField("data", T.StructType([T.StructField("total", T.DoubleType())])),
 ])
+# Read as text, a total of any kind counts as present.
+SALE_PRESENCE = T.StructType([
+    T.StructField("status", T.DoubleType()),
+    T.StructField("data", T.StructType([T.StructField("total", T.StringType())])),
+])
+
+# Marks the end of a body: the parser stops after the first value of its input,
+# so text behind an object only shows when something has to follow it.
+END = "body_end"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_object(body: str | Column, schema: T.StructType) -> Column:
+    """The body read with ``schema``, or null unless it is one JSON object and nothing else.
+
+    Texts such as ``"Infinity"`` are not taken for numbers.
+    """
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField(END, T.IntegerType())]))
+    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit(f',{{"{END}":1}}]')), marked,
+                         {"allowNonNumericNumbers": "false"})
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[END] == 1), F.get(parsed, F.lit(0)))
+
+
 def sold_head(body: str | Column = "body") -> Column:
-    return F.from_json(_col(body), SOLD_HEAD)
+    return whole_object(body, SOLD_HEAD)
 
 
 def sale_head(body: str | Column = "body") -> Column:
-    return F.from_json(_col(body), SALE_HEAD)
+    return whole_object(body, SALE_HEAD)
 
 
 def sold_valid(body: str | Column = "body") -> Column:
@@ -97,7 +117,7 @@ def sold_empty(body: str | Column = "body") -> Column:
 
 def sale_valid(body: str | Column = "body") -> Column:
     """A for-sale page is valid when ``status`` is 200 and ``data.total`` is present."""
-    head = sale_head(body)
+    head = whole_object(body, SALE_PRESENCE)
     return F.coalesce((head["status"] == 200) & head["data"]["total"].isNotNull(), F.lit(False))
 
 

@@ -8,7 +8,7 @@ are quarantined with reasons. Values are compared exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.functions.text import normalise_city, normalise_state, strip
@@ -57,19 +57,19 @@ def _taken(valid: DataFrame, accounts: DataFrame, field: str) -> DataFrame:
     by_holder = (F.col("_lo").isNotNull()
                  & (F.col("user_id").isNull() | (F.col("_lo") != F.col("user_id"))
                     | (F.col("_hi") != F.col("user_id"))))
-    earlier = (Window.partitionBy(field).orderBy("submitted_at", "change_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    # An earlier claim clashes unless both rows edit the same existing account.
-    seen = held.select(
-        "change_id", "user_id", by_holder.alias("by_holder"),
-        F.count(F.lit(1)).over(earlier).alias("n_before"),
-        F.count("user_id").over(earlier).alias("ids_before"),
-        F.min("user_id").over(earlier).alias("min_before"),
-        F.max("user_id").over(earlier).alias("max_before"))
-    by_batch = (F.col("n_before") > 0) & (
-        F.col("user_id").isNull() | (F.col("ids_before") < F.col("n_before"))
-        | (F.col("min_before") != F.col("user_id")) | (F.col("max_before") != F.col("user_id")))
-    return seen.select("change_id", (F.col("by_holder") | by_batch).alias(f"{field}_taken"))
+    # A claim clashes with an earlier one unless both edit the same account. The first
+    # claim of a value and the first by anyone else decide that for every claim.
+    claim = F.struct("submitted_at", "change_id")
+    first = valid.groupBy(F.col(field).alias("_f")).agg(
+        F.min(F.struct(claim.alias("at"), F.col("user_id").alias("by"))).alias("_first"))
+    other = F.col("user_id").isNull() | ~F.col("user_id").eqNullSafe(F.col("_first.by"))
+    first_other = valid.join(first, valid[field] == first["_f"]).groupBy(F.col("_f").alias("_o")).agg(
+        F.min(F.when(other & (claim > F.col("_first.at")), claim)).alias("_other"))
+    seen = held.join(first, held[field] == first["_f"]).join(
+        first_other, held[field] == first_other["_o"])
+    by_batch = (claim > F.col("_first.at")) & (
+        other | F.coalesce(F.col("_other") < claim, F.lit(False)))
+    return seen.select("change_id", (by_holder | by_batch).alias(f"{field}_taken"))
 
 
 def screen_unique_accounts(changes: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ Scale notes: exact-repeat removal is one hash shuffle over the full row, so
 a hot city does not concentrate in one task. The state dictionary is
 aggregated map-side to one row per state before any ordering, and is joined
 back through a plain join that adaptive execution broadcasts only when its
-measured size is below the broadcast threshold.
+measured size is below the broadcast threshold. Cleaned rows are written once,
+and the dictionary, the features and every pass of a fit read them from there.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from casaflow.functions.numbers import (
     HOME_FEATURES, RAW_FEATURES, is_missing, parse_number, parses, ratio_or_flag,
 )
 from casaflow.functions.text import normalise_state, scrub_question_marks
+from casaflow.session import fresh_path
 from casaflow.sources.tables import read_table
 
 LANDED_COLUMNS = (
@@ -92,6 +94,13 @@ def usable_rows(landed: DataFrame) -> DataFrame:
     return typed_rows(distinct_rows(landed)).filter(usable_condition())
 
 
+def written_typed_rows(landed: DataFrame) -> DataFrame:
+    """Distinct landed rows, typed, written once for all later passes."""
+    path = fresh_path(landed.sparkSession, "typed-listings")
+    typed_rows(distinct_rows(landed)).write.parquet(path)
+    return landed.sparkSession.read.parquet(path)
+
+
 def rejection_reasons(typed: DataFrame) -> DataFrame:
     """Add ``reasons``: every rule a typed row breaks, in a fixed order."""
     reasons = F.array_compact(F.array(
@@ -114,10 +123,18 @@ def split_quarantine(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def quarantine_listings(landed: DataFrame, path: str) -> DataFrame:
+    """Write the rejected rows with their reasons to ``path`` and read them back."""
+    _, rejected = split_quarantine(landed)
+    rejected.write.mode("errorifexists").parquet(path)
+    return landed.sparkSession.read.parquet(path)
+
+
 def run_quarantine_bad_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct landed rows that fail modelling checks, with every reason."""
-    _, rejected = split_quarantine(read_table(spark, folder, "landed_listings"))
-    return rejected.select("property_id", "landed_at", "reasons")
+    """Distinct landed rows that fail modelling checks, with every reason, as quarantined."""
+    return quarantine_listings(read_table(spark, folder, "landed_listings"),
+                               fresh_path(spark, "listing-quarantine")).select(
+        "property_id", "landed_at", "reasons")
 
 
 # ---------------------------------------------------------------------------
@@ -167,21 +184,33 @@ FEATURE_COLUMNS = (
 )
 
 
-def prepare_features(landed: DataFrame) -> DataFrame:
-    """Usable single-family sales with typed features, ratios, state code and label."""
-    usable = usable_rows(landed)
+def features_of(typed: DataFrame) -> DataFrame:
+    """Modelling rows of distinct typed rows (see :func:`written_typed_rows`)."""
+    usable = typed.filter(usable_condition())
     return encode_states(derive_features(usable), state_dictionary(usable)).select(
         *FEATURE_COLUMNS)
 
 
+def prepare_features(landed: DataFrame) -> DataFrame:
+    """Usable single-family sales with typed features, ratios, state code and label."""
+    return features_of(written_typed_rows(landed))
+
+
 def run_prepare_features(spark: SparkSession, folder: str) -> DataFrame:
     """Modelling rows of the landed listings of a workload folder."""
     return prepare_features(read_table(spark, folder, "landed_listings"))
 
 
+def save_state_dictionary(usable: DataFrame, path: str) -> DataFrame:
+    """Write the dictionary to ``path`` and read it back; :func:`encode_states` applies it."""
+    state_dictionary(usable).write.mode("errorifexists").parquet(path)
+    return usable.sparkSession.read.parquet(path)
+
+
 def run_state_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """The state-to-code dictionary of the usable landed listings."""
-    return state_dictionary(usable_rows(read_table(spark, folder, "landed_listings")))
+    """The saved state-to-code dictionary of the usable landed listings."""
+    return save_state_dictionary(usable_rows(read_table(spark, folder, "landed_listings")),
+                                 fresh_path(spark, "state-dictionary"))
 
 
 # ---------------------------------------------------------------------------
@@ -215,11 +244,6 @@ def run_coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return coerce_numeric_report(read_table(spark, folder, "landed_listings"))
 
 
-def numeric_columns(report: DataFrame) -> list[str]:
-    """Names of the columns the report finds numeric (a small driver-side list)."""
-    return [r["column_name"] for r in report.filter("numeric").select("column_name").collect()]
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables
 

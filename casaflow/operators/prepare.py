@@ -3,8 +3,8 @@
 The split is stratified by state with exact quotas. Quotas are computed on
 the per-state count table (one row per state). Rows are ordered inside a
 state by a seeded hash of their content, and the ordering is cut into
-``(state, bucket)`` groups so that a hot state is ranked by many tasks: each
-row's rank is its bucket's offset plus its rank inside the bucket.
+``(state, bucket)`` groups. Whole buckets fall on one side of the quota; only
+the one bucket per state that the quota cuts is ranked.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from casaflow.sources.tables import read_table
 
 SEED = 42
 TEST_SHARE = 0.2
-RANK_BUCKETS = 512
+RANK_BUCKETS = 4096
 
 
 def split_quotas(counts: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
@@ -34,9 +34,11 @@ def split_quotas(counts: DataFrame, test_share: float = TEST_SHARE) -> DataFrame
     share = F.lit(str(test_share)).cast("decimal(12,9)")
     test_total = F.ceil(n.cast("decimal(38,0)") * share).cast("bigint")
     with_share = counts.select("state", "n_state", n.alias("n"), (n - test_total).alias("t"))
-    scaled = F.col("n_state") * F.col("t")
-    floors = with_share.select("*", F.expr("(n_state * t) div n").alias("base"),
-                               F.pmod(scaled, F.col("n")).alias("rem"))
+    # The product outgrows 64 bits near three billion rows.
+    scaled = F.col("n_state").cast("decimal(18,0)") * F.col("t").cast("decimal(18,0)")
+    floors = with_share.withColumn("scaled", scaled).select(
+        "*", F.expr("scaled div n").alias("base"),
+        F.pmod(F.col("scaled"), F.col("n").cast("decimal(18,0)")).alias("rem")).drop("scaled")
     left = F.col("t") - F.sum("base").over(whole)
     order = Window.orderBy(F.col("rem").desc(), F.col("state"))
     ranked = floors.select("*", left.alias("left"), F.row_number().over(order).alias("r"))
@@ -57,17 +59,21 @@ def stratified_split(rows: DataFrame, seed: int = SEED, test_share: float = TEST
     keyed = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
     counts = keyed.groupBy("state", "_b").agg(F.count(F.lit(1)).alias("c"))
     offsets = counts.select(
-        "state", "_b",
+        "state", "_b", "c",
         F.coalesce(F.sum("c").over(Window.partitionBy("state").orderBy("_b")
                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
          .alias("offset"))
     quotas = split_quotas(counts.groupBy("state").agg(F.sum("c").alias("n_state")), test_share)
+    left = F.col("train_quota") - F.col("offset")
+    places = offsets.join(quotas.select("state", "train_quota"), "state").select(
+        "state", "_b", left.alias("_left"), ((left > 0) & (left < F.col("c"))).alias("_cut"))
+    placed = keyed.join(places, ["state", "_b"])
     inner = Window.partitionBy("state", "_b").orderBy("_h", *content)
-    ranked = (keyed.join(offsets, ["state", "_b"]).join(quotas.select("state", "train_quota"), "state")
-              .withColumn("_rank", F.col("offset") + F.row_number().over(inner)))
-    return ranked.withColumn(
-        "split", F.when(F.col("_rank") <= F.col("train_quota"), "train").otherwise("test")
-    ).drop("_h", "_b", "offset", "train_quota", "_rank")
+    whole = placed.filter(~F.col("_cut")).withColumn("_rank", F.lit(1))
+    cut = placed.filter("_cut").withColumn("_rank", F.row_number().over(inner))
+    return whole.unionByName(cut).withColumn(
+        "split", F.when(F.col("_rank") <= F.col("_left"), "train").otherwise("test")
+    ).drop("_h", "_b", "_left", "_cut", "_rank")
 
 
 def run_stratified_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,9 @@ from casaflow.models.isolation import IsolationForest
 from casaflow.models.preprocess import (
     MeanImputer, PopulationScaler, StateCoderModel,
 )
-from casaflow.operators.listings import prepare_features, state_dictionary, usable_rows
+from casaflow.operators.listings import (
+    features_of, state_dictionary, usable_condition, written_typed_rows,
+)
 from casaflow.operators.prepare import stratified_split
 from casaflow.session import fresh_path
 from casaflow.sources.tables import read_table
@@ -31,7 +33,7 @@ from casaflow.sources.tables import read_table
 # computed from the price being predicted.
 NON_LEAKING = tuple(c for c in MODEL_FEATURES if c not in ("price_per_sqft", "price_per_lot"))
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple, str] = {}
 
 
 def build_train_test(landed: DataFrame, out_root: str, seed: int = 42, trees: int = 100,
@@ -39,10 +41,11 @@ def build_train_test(landed: DataFrame, out_root: str, seed: int = 42, trees: in
     """Write ``{out_root}/sets`` (partitioned by split) and ``{out_root}/preprocessors``."""
     spark = landed.sparkSession
     root = out_root.rstrip("/")
-    usable = usable_rows(landed)
-    coder = StateCoderModel(states=[r.state for r in state_dictionary(usable).orderBy("code")
+    typed = written_typed_rows(landed)
+    dictionary = state_dictionary(typed.filter(usable_condition()))
+    coder = StateCoderModel(states=[r.state for r in dictionary.orderBy("code")
                                     .select("state").collect()])
-    rows = stratified_split(prepare_features(landed), seed=seed)
+    rows = stratified_split(features_of(typed), seed=seed)
     rows.write.mode("errorifexists").parquet(f"{root}/stage")
     staged = spark.read.parquet(f"{root}/stage")
     train, test = staged.filter(F.col("split") == "train"), staged.filter(F.col("split") == "test")
@@ -50,12 +53,8 @@ def build_train_test(landed: DataFrame, out_root: str, seed: int = 42, trees: in
     train_i, test_i = imputer.transform(train), imputer.transform(test)
     forest = IsolationForest(inputCols=list(MODEL_FEATURES), numTrees=trees,
                              sampleSize=sample_size, seed=seed).fit(train_i)
-    scored = forest.transform(train_i)
-    scored.select("property_id", "landed_at", "anomaly_score", "outlier").write.parquet(
-        f"{root}/train_scores")
-    flags = spark.read.parquet(f"{root}/train_scores")
-    inliers = train_i.join(flags.filter(~F.col("outlier")).select("property_id", "landed_at"),
-                           ["property_id", "landed_at"], "left_semi")
+    forest.transform(train_i).write.parquet(f"{root}/train_scores")
+    inliers = spark.read.parquet(f"{root}/train_scores").filter(~F.col("outlier"))
     scaler = PopulationScaler(inputCols=list(MODEL_FEATURES)).fit(inliers)
     keep = ["property_id", "landed_at", "state", *MODEL_FEATURES, "label", "split"]
     sets = scaler.transform(inliers).select(*keep).unionByName(
@@ -66,12 +65,18 @@ def build_train_test(landed: DataFrame, out_root: str, seed: int = 42, trees: in
     return root
 
 
+def table_state(table: DataFrame) -> tuple:
+    """Rows and file times of a Parquet table; it reads no column."""
+    written_at = F.col("_metadata.file_modification_time")
+    return tuple(table.agg(F.count(F.lit(1)), F.min(written_at), F.max(written_at)).first())
+
+
 def prepared_root(spark: SparkSession, folder: str) -> str:
-    """The build of ``folder``'s listings, made once per application and then reused."""
-    key = (spark.sparkContext.applicationId, folder)
+    """The build of ``folder``'s listings, reused until their files change."""
+    landed = read_table(spark, folder, "landed_listings")
+    key = (spark.sparkContext.applicationId, folder, *table_state(landed))
     if key not in _BUILT:
-        _BUILT[key] = build_train_test(read_table(spark, folder, "landed_listings"),
-                                       fresh_path(spark, "train-test"))
+        _BUILT[key] = build_train_test(landed, fresh_path(spark, "train-test"))
     return _BUILT[key]
 
 
@@ -92,7 +97,8 @@ def run_build_train_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Anomaly scores of the imputed train rows under a 100-tree isolation forest."""
-    return spark.read.parquet(f"{prepared_root(spark, folder)}/train_scores")
+    return spark.read.parquet(f"{prepared_root(spark, folder)}/train_scores").select(
+        "property_id", "landed_at", "anomaly_score", "outlier")
 
 
 def run_drop_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,17 +39,26 @@ CSV_OPTIONS = {
 }
 
 # On read, only an unquoted empty field is null; a quoted empty field ("") is
-# the empty string. The reader's own null token is set to a control character
-# that exported text does not contain.
+# the empty string. The reader's own null token is one control character. A text
+# made of that character alone is written with one more of it and read with one
+# less, so no text can be taken for null.
 READ_NULL_TOKEN = "\u0001"
 
 # Text the landing store's reader takes as missing.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "-NaN", "n/a")
 
 
+def _on_text(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
 def write_csv_gz(df: DataFrame, path: str) -> None:
     """Write gzip CSV files with a header row into the folder ``path``."""
-    df.write.options(**CSV_OPTIONS).option("compression", "gzip").mode("errorifexists").csv(path)
+    marked = _on_text(df, lambda c: F.when(c.rlike(r"\A\x01+\z"), F.concat(c, F.lit(READ_NULL_TOKEN)))
+                      .otherwise(c))
+    marked.write.options(**CSV_OPTIONS).option("compression", "gzip").mode("errorifexists").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -61,7 +70,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "false")
-    return reader.csv(path)
+    return _on_text(reader.csv(path), lambda c: F.when(c.rlike(r"\A\x01{2,}\z"), F.substring(
+        c, F.lit(2), F.char_length(c))).otherwise(c))
 
 
 def export_listings_csv(landed: DataFrame, path: str) -> DataFrame:

@@ -19,6 +19,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a workload folder."""
     return spark.read.parquet(table_path(folder, name))

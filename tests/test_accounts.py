@@ -63,3 +63,16 @@ def test_approx_searchers_within_five_percent(spark, scale):
     assert len(m) == len(want) == len(got)
     assert (m.searches_x == m.searches_y).all()
     assert ((m.users_estimate - m.users).abs() <= 0.05 * m.users).all()
+
+
+def test_claims_of_one_value(spark):
+    # Made-up forms: user 7 claims a name twice, user 8 between, then two sign-ups another.
+    forms = [(1, 7, "same", "a@x.org"), (2, 7, "same", "b@x.org"), (3, 8, "same", "c@x.org"),
+             (4, 7, "same", "d@x.org"), (5, None, "other", "e@x.org"), (6, None, "other", "f@x.org"),
+             (7, 9, "held", "g@x.org"), (8, 1, "held", "h@x.org")]
+    changes = spark.createDataFrame(forms, "change_id long, user_id long, username string, email string")
+    changes = changes.selectExpr("*", "timestamp '2024-01-01' as submitted_at")
+    accounts = spark.createDataFrame([(1, "held", "z@x.org")], "user_id long, username string, email string")
+    got = A.screen_unique_accounts(changes, accounts).orderBy("change_id").collect()
+    assert [r.username_taken for r in got] == [False, False, True, True, False, True, True, True]
+    assert not any(r.email_taken for r in got)

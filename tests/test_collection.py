@@ -65,3 +65,33 @@ def test_stale_boundary(spark):
     df = spark.createDataFrame(rows, "city_id long, t string").select(
         "city_id", F.col("t").cast("timestamp_ntz").alias("sold_collected_at"))
     assert [r[0] for r in C.select_stale_cities(df).collect()] == [2]
+
+
+def test_bodies_must_be_one_object_with_real_numbers(spark):
+    from casaflow.functions.pages import page_total, page_valid
+    cases = [
+        ("sold", '{"returned_rows":2,"meta":{"total":7}}', True, 7),
+        ("sold", ' {"returned_rows":2,"meta":{"total":7}} \n', True, 7),
+        ("sold", '{"returned_rows":2,"meta":{"total":7}} tail', False, None),
+        ("sold", '{"returned_rows":2,"meta":{"total":7}},{"returned_rows":1}', False, None),
+        ("sold", '[{"returned_rows":2,"meta":{"total":7}}]', False, None),
+        ("sold", '{"returned_rows":"Infinity","meta":{"total":7}}', False, 7),
+        ("sold", '{"returned_rows":"2","meta":{"total":"7"}}', False, None),
+        ("sold", "7", False, None), ("sold", "", False, None), ("sold", None, False, None),
+        ("sale", '{"status":200,"data":{"total":"many"}}', True, None),
+        ("sale", '{"status":200,"data":{"total":{"n":1}}}', True, None),
+        ("sale", '{"status":200,"data":{"total":false}}', True, None),
+        ("sale", '{"status":200,"data":{"total":2.5}}', True, None),
+        ("sale", '{"status":"200","data":{"total":1}}', False, 1),
+    ]
+    df = spark.createDataFrame([(i, *c[:2]) for i, c in enumerate(cases)], "i int, api string, body string")
+    got = df.select("i", page_valid(), page_total()).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in got] == [c[2:] for c in cases]
+
+
+def test_run_report_counts_valid_pages_without_listings(spark):
+    page = (1, "sold", "C", "S", 0, None, None, '{"returned_rows":1}')
+    df = spark.createDataFrame([page], "collection_id long, api string, city string, state_code string, "
+                                       "req_offset long, quota_left int, fetched_at timestamp, body string")
+    r = P.collection_run_report(df).first()
+    assert (r.valid_pages, r.listings) == (1, 0)

@@ -124,3 +124,10 @@ def test_dead_letters_are_appended_once(spark, scratch):
     for pages, count in ((failed, 1), (failed, 1), (failed.union(other), 2)):
         append_dead_letters(pages, table)
         assert spark.read.parquet(table).count() == count
+
+
+def test_export_tells_control_characters_from_null(spark, scratch):
+    texts = [None, "", "\u0001", "\u0001\u0001", "a\u0001", " \u0001"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    back = CS.export_listings_csv(df, f"{scratch}/csv").orderBy("i").collect()
+    assert [r.t for r in back] == texts

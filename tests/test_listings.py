@@ -53,3 +53,14 @@ def test_room_count_treats_missing_as_zero(spark):
         df.withColumn("building_size", F.lit(None).cast("double"))
           .withColumn("lot_size", F.lit(None).cast("double"))).collect()]
     assert got == [5.0, 0.0]
+
+
+def test_quarantine_is_written(spark, odd, scratch):
+    from casaflow.sources.tables import read_table
+    landed = read_table(spark, odd, "landed_listings")
+    path = f"{scratch}/quarantine"
+    returned = L.quarantine_listings(landed, path)
+    accepted, _ = L.split_quarantine(landed)
+    assert spark.read.parquet(path).count() == returned.count() > 0
+    assert accepted.count() == L.usable_rows(landed).count()
+    assert returned.count() + accepted.count() == L.distinct_rows(landed).count()

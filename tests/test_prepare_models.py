@@ -127,3 +127,10 @@ def test_contiguous_folds(spark):
     df = spark.range(12).select(F.col("id").alias("k"))
     got = LM.contiguous_folds(df, ["k"]).groupBy("fold").count().orderBy("fold").collect()
     assert [r["count"] for r in got] == [3, 3, 2, 2, 2]
+
+
+def test_split_quotas_of_billions_of_rows(spark):
+    counts = spark.createDataFrame([("A", 6_000_000_000), ("B", 4_000_000_001)], "state string, n_state long")
+    got = {r.state: r.train_quota for r in P.split_quotas(counts).collect()}
+    assert sum(got.values()) == 8_000_000_000
+    assert abs(got["A"] - 4_800_000_000) <= 1

@@ -58,3 +58,10 @@ def test_approx_distinct_within_five_percent(spark, scale):
     assert len(merged) == len(want) == len(got)
     assert (merged.rows_x == merged.rows_y).all()
     assert ((merged.properties_estimate - merged.d).abs() <= 0.05 * merged.d).all()
+
+
+def test_exact_median_with_many_ties(spark):
+    values = [("a", float(v)) for v in [1] * 10 + [2] * 300 + [3] * 290] + [("b", 1.0)] * 50 + [("b", 4.0)] * 50
+    df = spark.createDataFrame(values, "g string, v double")
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    assert got == {"a": 2.0, "b": 2.5}
