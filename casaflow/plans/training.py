@@ -103,43 +103,25 @@ def boosting_cv(train: DataFrame, params: BoostParams, features=NON_LEAKING, k:
                 seed: int = SEED) -> tuple[list[dict], float, int]:
     """Per-round mean and deviation of fold RMSE and MAE; the objective and kept rounds.
 
-    Every fold trains the full round budget (no per-fold stopping) so the
-    curves align; the kept round count is where the mean RMSE curve stops
-    improving for ``early_stopping`` rounds, and the objective is minus the
-    squared mean RMSE at that round.
+    All folds train side by side until their mean RMSE has not improved for
+    ``early_stopping`` rounds. The objective is minus the squared mean RMSE of the best round.
     """
-    spark = train.sparkSession
-    booster = HistogramBooster(list(features), "label", BoostParams(
-        **{**params.__dict__, "early_stopping": params.rounds + 1}))
+    booster = HistogramBooster(list(features), "label", params)
     edges = bin_edges(train, list(features), params.bins)
-    staged = fresh_path(spark, "cv-bins")
-    hash_folds(booster.prepare(train, edges).withColumnRenamed("y", "label"), k, seed).write.parquet(
-        staged)
-    folded = spark.read.parquet(staged)
-    curves = []
-    for fold in range(k):
-        model = booster.fit(folded.filter(F.col("fold") != fold),
-                            valid=folded.filter(F.col("fold") == fold), edges=edges)
-        curves.append(model.validation_curve())
-    rounds = min(len(c) for c in curves)
-    arr = np.array([[c[r] for r in range(rounds)] for c in curves])   # fold x round x 2
-    rows = []
-    best, best_round = np.inf, 0
-    for r in range(rounds):
-        rmse, mae = arr[:, r, 0], arr[:, r, 1]
-        rows.append({"round": r + 1, "rmse_mean": float(rmse.mean()), "rmse_std": float(rmse.std()),
-                     "mae_mean": float(mae.mean()), "mae_std": float(mae.std())})
-        if rmse.mean() < best:
-            best, best_round = float(rmse.mean()), r + 1
-        elif r + 1 - best_round >= params.early_stopping:
-            break
-    return rows, -best * best, best_round
-
-
-def run_boosting_cv(spark: SparkSession, folder: str, rounds: int = 5, **overrides) -> DataFrame:
+    rows = booster.prepare(hash_folds(train, k, seed), edges, F.col("fold"))
+    _, _, curve, kept = booster.boost(rows, edges, k)
+    rounds = []
+    for r, scores in enumerate(np.array(curve)):
+        (rmse, mae), (rmse_std, mae_std) = scores.mean(axis=0), scores.std(axis=0)
+        rounds.append({"round": r + 1, "rmse_mean": float(rmse), "rmse_std": float(rmse_std),
+                       "mae_mean": float(mae), "mae_std": float(mae_std)})
+    return rounds, -rounds[kept - 1]["rmse_mean"] ** 2, kept
+
+
+def run_boosting_cv(spark: SparkSession, folder: str, **overrides) -> DataFrame:
     """Five-fold RMSE and MAE per boosting round, with the resulting objective."""
     train, _ = prepared_frames(spark, folder)
-    params = BoostParams(**(DEFAULT_TREE_PARAMS | {"rounds": rounds} | overrides))
+    params = BoostParams(**(DEFAULT_TREE_PARAMS | overrides))
     rows, objective, kept = boosting_cv(train, params)
     out = spark.createDataFrame(rows, "round int, rmse_mean double, rmse_std double, "
                                       "mae_mean double, mae_std double")

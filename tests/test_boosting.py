@@ -47,8 +47,9 @@ def test_oblivious_trees_use_one_split_per_level(spark):
                          bagging_temperature=1.0, reg_lambda=1.0)
     model = HistogramBooster(["x0", "x1", "x2"], params=params).fit(df)
     for tree in model.trees():
-        assert len(tree.levels) <= 3 and len(tree.values) == 2 ** len(tree.levels)
-        assert not tree.splits
+        for level in range(3):
+            nodes = range(2 ** level - 1, 2 ** (level + 1) - 1)
+            assert len({(tree.features[n], tree.cuts[n]) for n in nodes}) == 1
     pred = model.transform(df).toPandas()
     assert np.mean((pred.prediction - pred.label) ** 2) < np.var(y)
 
