@@ -17,7 +17,6 @@ from casaflow.models.boosting import BoostParams, BoosterModel, HistogramBooster
 from casaflow.models.isolation import uniform_hash
 from casaflow.models.neural import NetParams, NetworkTrainer, nystroem_features
 from casaflow.plans.dataset import NON_LEAKING, load_train_test, prepared_root
-from casaflow.session import fresh_path
 
 SEED = 42
 VALIDATION_SHARE = 0.1
@@ -48,11 +47,12 @@ def run_fit_decision_tree(spark: SparkSession, folder: str, max_depth: int = 30)
 
 
 def run_fit_random_forest(spark: SparkSession, folder: str, trees: int = 100,
-                          max_depth: int = 12) -> DataFrame:
-    """100 bootstrapped trees over all features, averaged, valuing the test rows."""
+                          max_depth: int = 30) -> DataFrame:
+    """100 bootstrapped trees over all features, as deep as MLlib allows, averaged."""
     train, test = load_train_test(spark, prepared_root(spark, folder))
     model = RandomForestRegressor(numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
                                   subsamplingRate=1.0, maxDepth=max_depth, maxBins=64,
+                                  maxMemoryInMB=1024,
                                   seed=SEED).fit(train)
     return test_predictions(model, test)
 
@@ -65,12 +65,12 @@ def fit_booster(train: DataFrame, params: BoostParams, features=NON_LEAKING,
 # Depth-wise booster settings used when none are given: a middle depth, a
 # quick rate, and the booster's usual penalties.
 DEFAULT_TREE_PARAMS = dict(max_depth=5, eta=0.3, min_child_weight=1.0, subsample=0.8,
-                           colsample=0.8, gamma=0.0, reg_lambda=1.0, reg_alpha=0.0, rounds=20,
+                           colsample=0.8, gamma=0.0, reg_lambda=1.0, reg_alpha=0.0, rounds=999,
                            early_stopping=10)
 
 # Symmetric-tree settings used when none are given.
 DEFAULT_OBLIVIOUS_PARAMS = dict(max_depth=5, eta=0.3, reg_lambda=3.0, bagging_temperature=1.0,
-                                rounds=20, early_stopping=10, oblivious=True)
+                                rounds=999, early_stopping=10, oblivious=True)
 
 
 def run_fit_boosted_trees(spark: SparkSession, folder: str, **overrides) -> DataFrame:
