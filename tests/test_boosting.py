@@ -85,3 +85,8 @@ def test_fits_beat_the_mean_on_test_rows(spark, small, job):
     assert len(pred) > 0
     mse = np.mean((pred.prediction - pred.label) ** 2)
     assert mse < np.var(pred.label)
+
+
+def test_forest_beats_the_mean(spark, small):
+    pred = T.run_fit_random_forest(spark, small, trees=10, max_depth=6).toPandas()
+    assert np.mean((pred.prediction - pred.label) ** 2) < np.var(pred.label)
