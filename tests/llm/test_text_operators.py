@@ -1,6 +1,7 @@
 """Text operators against plain Python over the same rows."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -109,6 +110,23 @@ def test_language_model_learns_word_order(spark):
     assert score > base / 2
 
 
+@pytest.mark.parametrize("back", [1, 2])
+def test_language_model_learns_the_order_of_thousands_of_words(spark, back):
+    """Every word of a large vocabulary follows from the last word, or from the one before it."""
+    pick = random.Random(back)
+    follower = list(range(3000))
+    pick.shuffle(follower)
+    texts = []
+    for i in range(600):
+        out = [pick.randrange(3000) for _ in range(back)]
+        while len(out) < 100:
+            out.append(follower[out[-back]])
+        texts.append((i, " ".join(f"w{n}" for n in out), i % 6 == 0))
+    held = score_texts(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).where("held_out")
+    base, score = held.agg(F.sum("base_score"), F.sum("score")).first()
+    assert score > base / 5
+
+
 @pytest.mark.parametrize("job", [
     near_duplicates, drop_near_duplicates, remove_repeats, repetition_report,
     lambda d: score_texts(d.withColumn("held_out", F.lit(False)))])
