@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm.line_quality import score_lines, train_line_field
+from casaflow.llm.line_quality import ACCEPT, score_lines, train_line_field
 from casaflow.llm.mixing import mixed_documents
 from casaflow.llm.near_duplicates import drop_near_duplicates
 from casaflow.llm.packing import VOCABULARY, pack_documents
@@ -21,14 +21,12 @@ from casaflow.llm.substrings import remove_repeats
 from casaflow.llm.tables import written
 from casaflow.sources.tables import read_table
 
-REJECT_BELOW = 0.5
-
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with at least half of their text in good lines."""
+    """Documents that the quality classifier accepts."""
     labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 4) != 2)
     field = train_line_field(docs, labels)
-    return score_lines(docs, field).where(F.col("score") >= REJECT_BELOW).select(*docs.columns)
+    return score_lines(docs, field).where(F.col("score") >= ACCEPT).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
