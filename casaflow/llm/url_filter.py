@@ -155,16 +155,13 @@ def ending_counts(pages: DataFrame) -> np.ndarray:
     return out
 
 
-def ending_features(counts: np.ndarray, endings: np.ndarray, half: np.ndarray | None = None) -> np.ndarray:
+def ending_features(counts: np.ndarray, endings: np.ndarray, half: np.ndarray) -> np.ndarray:
     """Share of all addresses that have each ending, and the share of blocked ones among them.
 
-    A row to learn from takes both from the other ``half``, so that its own label has no part in them.
+    Every row takes both from the other ``half``, so that its own label has no part in them.
     """
-    found, everything = counts[endings], counts[:BUCKETS, :, 0].sum(0)      # rows, endings, halves, counts
-    if half is None:
-        found, everything = found.sum(2), everything.sum()
-    else:
-        found, everything = found[np.arange(len(half)), :, 1 - half], everything[1 - half][:, None]
+    found = counts[endings, :, :][np.arange(len(half)), :, 1 - half]        # rows, endings, counts
+    everything = counts[:BUCKETS, :, 0].sum(0)[1 - half][:, None]
     return np.hstack([found[..., 0] / np.maximum(everything, 1), found[..., 1] / (found[..., 0] + _SHRINK)])
 
 
@@ -202,12 +199,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, sampl
                 some = batch[at:at + _ROWS]
                 risk = model.predict(np.hstack([
                     lexical_features(list(some["url"]), list(some["host"]), list(some["path"])),
-                    ending_features(counts, _endings_of(some))]))
+                    ending_features(counts, _endings_of(some), some["half"].to_numpy(int))]))
                 judged = np.where(some["rule"].notna(), some["blocked"], risk >= 0.5)
                 verdict = np.where(judged.astype(bool), BLOCK, ALLOW).astype(object)
                 yield some[["page_id", "host", "path", "rule"]].assign(verdict=verdict, risk=risk)
 
-    return rows.select("page_id", "url", "host", "path", "rule", "blocked", "endings").mapInPandas(
+    return rows.select("page_id", "url", "host", "path", "rule", "blocked", "half", "endings").mapInPandas(
         run, "page_id long, host string, path string, rule string, verdict string, risk double")
 
 

@@ -48,13 +48,13 @@ def test_without_rows_or_rules(spark):
 
 
 def test_addresses_like_blocked_ones_are_blocked(spark):
-    """Four in five hosts with many digits are on the list; the others, which no rule knows, are found by their looks."""
+    """Nine in ten hosts with many digits are on the list; the others, which no rule knows, are found by their looks."""
     pick = random.Random(1)
     rules, rows = [], []
-    for i in range(800):
+    for i in range(1600):
         bad = i % 4 == 0
         host = ("".join(pick.choices("0123456789x-", k=14)) if bad else "".join(pick.choices("abcdefgh", k=9))) + ".org"
-        if bad and i % 20:
+        if bad and i % 40:
             rules.append((BLOCK, host + "/"))
         rows += [(2 * i + bad, f"http://{host}/{'a/b/c/d?x=1&y=2' if bad else 'news'}", None, None, None)] * 3
     got = [r for r in judge_urls(spark.createDataFrame(rows, SCHEMA), rules).collect() if r["rule"] is None]
