@@ -23,9 +23,9 @@ def scrub_question_marks(c: str | Column) -> Column:
     return F.translate(_col(c), "?", " ")
 
 
-def normalise_city(c: str | Column) -> Column:
-    """Trim, squeeze inner white space to one blank and lower-case."""
-    return F.lower(F.regexp_replace(strip(c), r"\s+", " "))
+def normalise_text(c: str | Column) -> Column:
+    """Text by which free-text names and addresses are compared: lower case, inner white space one blank."""
+    return F.lower(F.regexp_replace(strip(c), f"[{WHITE_SPACE}]+", " "))
 
 
 def normalise_state(c: str | Column) -> Column:

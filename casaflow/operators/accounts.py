@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.functions.text import normalise_city, normalise_state, strip
+from casaflow.functions.text import normalise_text, normalise_state, strip
 from casaflow.session import fresh_path
 from casaflow.sources.tables import read_table
 
@@ -214,11 +214,11 @@ def run_user_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_demand_by_city(searches: DataFrame, city_log: DataFrame) -> DataFrame:
-    demand = searches.groupBy(normalise_city("city").alias("city"),
+    demand = searches.groupBy(normalise_text("city").alias("city"),
                               normalise_state("state").alias("state")).agg(
         F.count(F.lit(1)).alias("searches"), F.countDistinct("user_id").alias("users"),
         F.min("date_searched").alias("first_search"), F.max("date_searched").alias("last_search"))
-    logged = city_log.groupBy(normalise_city("city").alias("city"),
+    logged = city_log.groupBy(normalise_text("city").alias("city"),
                               normalise_state("state").alias("state")).agg(
         F.min("city_id").alias("city_id"))
     return demand.join(logged, ["city", "state"], "left")

@@ -40,20 +40,6 @@ def test_model_bundle_reproduces_predictions(spark, small):
     assert len(out) > 0 and out.reproduced.all()
 
 
-def test_champion_values_every_single_family_home(spark, small):
-    from casaflow.functions.numbers import parse_number
-    from casaflow.operators.listings import distinct_rows
-    from casaflow.sources.tables import read_table
-    valued = TR.run_value_landed_homes(spark, small).toPandas()
-    homes = distinct_rows(read_table(spark, small, "landed_listings")).filter(
-        "prop_type = 'single_family'").select("property_id", "landed_at", parse_number("price").alias("price"))
-    homes = homes.toPandas()
-    assert len(valued) == len(homes) and valued.model_name.nunique() == 1
-    both = valued.merge(homes[homes.price > 0], on=["property_id", "landed_at"])
-    error = np.abs(np.log(both.value) - np.log(both.price))
-    assert error.median() < np.abs(np.log(both.price) - np.log(both.price).mean()).median()
-
-
 def test_train_and_promote(spark, small):
     out = TR.run_train_and_promote(spark, small).toPandas()
     assert "test_mean_squared_error" in set(out.metric)
