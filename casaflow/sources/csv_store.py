@@ -5,18 +5,10 @@ task, named ``*.csv.gz`` so Spark's reader picks the codec from the suffix
 and streams them. Quotes are doubled, white space is kept, null is written
 as an empty field and an empty string as ``""``, and timestamps keep their
 microseconds, so a read with the declared schema gives back every value.
-
-Legacy landed objects are plain gzip CSV under a ``.tgz`` suffix that no
-codec claims; :func:`read_gzip_objects` decompresses them per object with
-pandas inside the task and aligns their columns by name.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,9 +36,6 @@ CSV_OPTIONS = {
 # less, so no text can be taken for null.
 READ_NULL_TOKEN = "\u0001"
 
-# Text the landing store's reader takes as missing.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "-NaN", "n/a")
-
 
 def _on_text(df: DataFrame, change) -> DataFrame:
     return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name)
@@ -109,37 +98,3 @@ def coerce_numeric(df: DataFrame) -> DataFrame:
     numeric = {c for i, c in enumerate(text) if row[f"f{i}"] == 0}
     return df.select(*[parse_number(F.col(f"`{c}`")).alias(c) if c in numeric else F.col(f"`{c}`")
                        for c in df.columns])
-
-
-# ---------------------------------------------------------------------------
-# Legacy gzip objects
-
-
-def _parse_objects(batches, tokens):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with gzip.open(io.BytesIO(content), "rt", encoding="utf-8") as handle:
-                frame = pd.read_csv(handle, dtype=str, keep_default_na=False)
-            frame = frame.where(~frame.isin(tokens), None)
-            for row in frame.to_dict("records"):
-                out.append((path, row))
-        yield pd.DataFrame(out, columns=["path", "fields"])
-
-
-def read_gzip_objects(spark: SparkSession, pattern: str,
-                      tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
-    """Read gzip CSV objects matching ``pattern``, aligning columns by name.
-
-    Each object is decompressed inside one task; a column an object lacks is
-    null. Values stay text; ``tokens`` are read as missing.
-    """
-    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    parsed = files.mapInPandas(lambda it: _parse_objects(it, list(tokens)),
-                               "path string, fields map<string,string>")
-    staged = fresh_path(spark, "gzip-objects")
-    parsed.write.parquet(staged)
-    rows = spark.read.parquet(staged)
-    names = [r[0] for r in rows.select(F.explode(F.map_keys("fields"))).distinct()
-             .orderBy(F.col("col")).collect()]
-    return rows.select("path", *[F.col("fields").getItem(n).alias(n) for n in names])

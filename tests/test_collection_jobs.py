@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from casaflow.sources.city_files import read_city_files
 from casaflow.operators import city_log as C
 from casaflow.plans import collection as P
 from casaflow.sources import csv_store as CS
@@ -83,7 +84,7 @@ def test_gzip_objects_align_by_name(spark, scratch):
         h.write("property_id,price,beds\n1,100,3\n2,NA,?\n")
     with gzip.open(root + "/OH-Beta.tgz", "wt") as h:
         h.write("property_id,price\n3,300\n")
-    df = CS.read_gzip_objects(spark, root + "/*.tgz")
+    df = read_city_files(spark, root + "/*.tgz")
     got = sorted((r.property_id, r.price, r.beds) for r in df.collect())
     assert got == [("1", "100", "3"), ("2", None, "?"), ("3", "300", None)]
     scrubbed = CS.scrub_frame(df.drop("path"))
