@@ -71,10 +71,10 @@ def run_dedup_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Typed rows, usable rows and reasons
 
 
-def typed_rows(rows: DataFrame) -> DataFrame:
-    """Parse the numeric text of landed rows; add the normalised ``state``."""
+def typed_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """Parse the numeric text of landed rows; add the normalised ``state``. Columns ``keep`` stay as they are."""
     return rows.select(
-        "property_id", "landed_at", "source_key", "city", "prop_type", "state_code",
+        "property_id", "landed_at", "source_key", "city", "prop_type", "state_code", *keep,
         *[parse_number(c).alias(c) for c in RAW_FEATURES],
         parse_number("price").alias("price"),
         normalise_state("state_code").alias("state"),

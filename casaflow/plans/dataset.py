@@ -27,6 +27,7 @@ from casaflow.operators.listings import (
 )
 from casaflow.operators.prepare import stratified_split
 from casaflow.session import fresh_path
+from casaflow.sources.csv_store import read_csv, write_csv_gz
 from casaflow.sources.tables import read_table
 
 # Features the regressors use by default: the twelve minus the two ratios
@@ -128,3 +129,28 @@ def run_persist_preprocessors(spark: SparkSession, folder: str) -> DataFrame:
         same = same & (F.abs(F.col(c) - F.col(f"_b_{c}")) <= F.lit(1e-12))
     return again.join(built, ["property_id", "landed_at"]).select(
         "property_id", "landed_at", *MODEL_FEATURES, same.alias("reproduced"))
+
+
+# ---------------------------------------------------------------------------
+# Sets for tools outside Spark
+
+
+def sink_prepared_sets(sets: DataFrame, path: str) -> DataFrame:
+    """Write ``train``, ``test`` and ``combined`` below ``path`` as gzip CSV; return train and test as read back.
+
+    ``price`` is the log of the sale price, not scaled. Numbers are written in the shortest form that
+    gives the same number again.
+    """
+    rows = sets.select("property_id", "landed_at", "split", *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES],
+                       F.col("label").alias("price"))
+    for name in ("train", "test"):
+        write_csv_gz(rows.filter(F.col("split") == name), f"{path}/{name}")
+    write_csv_gz(rows, f"{path}/combined")
+    train, test = (read_csv(sets.sparkSession, f"{path}/{name}", rows.schema) for name in ("train", "test"))
+    return train.unionByName(test)
+
+
+def run_sink_prepared_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared train and test rows after a round trip through compressed CSV."""
+    sets = spark.read.parquet(f"{prepared_root(spark, folder)}/sets")
+    return sink_prepared_sets(sets, fresh_path(spark, "prepared-csv"))

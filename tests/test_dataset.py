@@ -1,4 +1,7 @@
+import glob
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +56,22 @@ def test_build_keeps_test_rows_and_scales_train(spark, scale):
     assert len(reloaded) == len(test_ids) and reloaded.reproduced.all()
     loaded = D.run_load_train_test(spark, path)
     assert loaded.count() == len(sets)
+
+
+def test_prepared_sets_survive_compressed_csv(spark, small, scratch):
+    sets = spark.read.parquet(f"{D.prepared_root(spark, small)}/sets")
+    back = D.sink_prepared_sets(sets, scratch + "/csv").toPandas()
+    assert back.notna().all().all() and set(back.split) == {"train", "test"}
+    want = sets.withColumn("price", F.col("label")).select(*back.columns).toPandas()
+    order = ["property_id", "landed_at"]
+    back, want = (d.sort_values(order, ignore_index=True) for d in (back, want))
+    assert (back[order + ["split"]] == want[order + ["split"]]).all().all()
+    for c in (*MODEL_FEATURES, "price"):
+        assert (back[c] == want[c]).all()
+    train = back[back.split == "train"]
+    for c in MODEL_FEATURES:
+        assert abs(train[c].mean()) < 1e-9 and train[c].std(ddof=0) == pytest.approx(1, abs=1e-9) or train[c].nunique() == 1
+    combined = pd.concat(pd.read_csv(f, float_precision="round_trip") for f in glob.glob(scratch + "/csv/combined/*.csv.gz"))
+    assert sorted(combined.price) == sorted(back.price) and list(combined.columns) == list(back.columns)
+    split = run_stratified_split(spark, small).toPandas()
+    assert len(back[back.split == "test"]) == (split.split == "test").sum()
