@@ -30,7 +30,7 @@ SEQUENCE = 2048
 END_ID = 1
 GROUP_ROWS = 256
 VOCABULARY = "word_bpe_49k.json"
-_STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?!\S)")
+_STOP = re.compile(rb"[.,](?!\S)(?<=[a-z0-9].)")      # begins with the stop, for which the engine can scan
 
 
 class TextEncoder(dict):
@@ -51,7 +51,7 @@ class TextEncoder(dict):
 
     def of(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, without an end mark."""
-        split = [_STOP.sub(rb" \1", (t or "").encode("utf-8", "replace").lower()).split() for t in texts]
+        split = [_STOP.sub(rb" \g<0>", (t or "").encode("utf-8", "replace").lower()).split() for t in texts]
         found = [list(map(self.get, words)) for words in split]
         new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
         if len(self) + len(new) > self.limit:
