@@ -10,7 +10,6 @@ kept back from the updates makes the scores honest probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,6 @@ from casaflow.sources.tables import read_table
 FEATURES = 1 << 14
 SAMPLE_ROWS = 2000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _SLICES = 8
 
 
@@ -106,7 +104,7 @@ class LanguageModel:
         self.labels, self.idf, self.weights = labels, idf, weights.astype(np.float32)
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        known = [i for i, t in enumerate(texts) if self.labels and t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if self.labels and t and any(map(str.isalpha, t))]
         out = [(UNKNOWN, 0.0)] * len(texts)
         for at in range(0, len(known), 128):
             rows = known[at:at + 128]

@@ -46,14 +46,16 @@ def measure(text: str | None) -> tuple:
     """Counts and verdict for one text, in the order of the result's columns after ``doc_id``."""
     text = text or ""
     data = as_bytes(text)
-    seen, repeated_lines, repeated_bytes = set(), 0, 0
+    seen, repeated_lines, repeated_chars = set(), 0, 0
     for line in data.split(b"\n"):
         if line in seen:
             repeated_lines += 1
-            repeated_bytes += len(b"".join(line.split()))
+            repeated_chars += len(b"".join(line.split()).decode("utf-8", "replace"))
         elif line.strip():
             seen.add(line)
     words, sizes = word_hashes(data)
+    if not data.isascii():      # with one byte for each character, sizes are characters
+        sizes = word_hashes(text.encode("latin-1", "replace"))[1]
     total = int(sizes.sum())
     in_eight, worst, verdict = 0, 0.0, True
     for length, limit in RUN_LIMITS.items():
@@ -64,7 +66,7 @@ def measure(text: str | None) -> tuple:
             in_eight = int(inside.sum())
     symbols = sum(map(text.count, SYMBOLS))
     chars = len(text) - sum(map(text.count, SPACES))
-    line_share = repeated_bytes / max(total, 1)
+    line_share = repeated_chars / max(total, 1)
     failed = len(words) < 20 or 100 * in_eight > 30 * len(words)
     verdict = verdict and line_share <= LINE_LIMIT and symbols <= SYMBOL_LIMIT * chars
     return (len(words), chars, symbols, repeated_lines, in_eight, failed, verdict and not failed, worst, line_share)

@@ -86,6 +86,8 @@ def test_languages_of_held_out_texts(spark):
     assert all(r["lang_pred"] == ("bb" if i % 2 else "aa") and 0.5 < r["score"] <= 1 for i, r in got.items())
     odd = identify_languages(documents(spark).where("text is null or trim(text) = ''"), model).collect()
     assert odd and {r["lang_pred"] for r in odd} == {"und"}
+    signs = spark.createDataFrame([(1, "½ ² 12 _ ٣", None)], "doc_id long, text string, lang string")
+    assert identify_languages(signs, model).first()["lang_pred"] == "und"
     assert identify_languages(docs, train_languages(empty(spark))).where("lang_pred <> 'und'").count() == 0
 
 

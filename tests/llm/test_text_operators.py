@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casaflow.llm.language_model import score_texts
 from casaflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from casaflow.llm.repetition import repetition_report
+from casaflow.llm.repetition import LINE_LIMIT, RUN_LIMITS, measure, repetition_report
 from casaflow.llm.substrings import remove_repeats
 from tests.llm.rows import documents, empty
 
@@ -79,6 +79,37 @@ def test_repetition_counts(spark, rows):
     assert report.where("kept and base_failed").count() == 0 and report.where("kept").count() > 10
 
 
+def test_repetition_verdict_counts_characters():
+    """Made-up texts that mix scripts: a share of characters is not one of bytes."""
+    def verdict(text):
+        words = WORD.findall(text)
+        chars = sum(map(len, words))
+        for length, limit in RUN_LIMITS.items():
+            runs = Counter(tuple(words[i:i + length]) for i in range(len(words) - length + 1))
+            inside = {k for i in range(len(words) - length + 1) if runs[tuple(words[i:i + length])] > 1
+                      for k in range(i, i + length)}
+            if sum(len(words[k]) for k in inside) > limit * chars:
+                return False
+        seen, again = set(), 0
+        for line in text.split("\n"):
+            again += sum(map(len, WORD.findall(line))) if line in seen else 0
+            seen.add(line)
+        return again <= LINE_LIMIT * chars
+
+    found = Counter()
+    for share in range(2, 40, 2):
+        for alphabet, other in (("жщюя", "abcd"), ("abcd", "жщюя"), ("éa", "世界")):
+            pick = random.Random(share)
+            unique = ["".join(pick.choices(other, k=9)) + str(i) for i in range(60)]
+            for gap in (" ", "\n"):
+                text = " ".join(unique) + (gap + " ".join(alphabet * 3 for _ in range(share))) * 2
+                got = measure(text)
+                assert got[1] == sum(map(len, WORD.findall(text)))
+                assert got[6] == (verdict(text) and not got[5])
+                found[got[6]] += 1
+    assert min(found[True], found[False]) > 10
+
+
 def test_text_scores_have_exact_unigram_base(spark, rows):
     docs = documents(spark).withColumn("held_out", F.coalesce(F.col("doc_id") % 3 == 1, F.lit(False)))
     counts, tokens = Counter(), []
