@@ -115,26 +115,24 @@ def rejection_reasons(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reasons", reasons)
 
 
-def split_quarantine(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted typed rows, quarantined rows with reasons) of the distinct rows."""
-    checked = rejection_reasons(typed_rows(distinct_rows(landed)))
-    accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
-    rejected = checked.filter(F.size("reasons") > 0)
-    return accepted, rejected
-
-
-def quarantine_listings(landed: DataFrame, path: str) -> DataFrame:
-    """Write the rejected rows with their reasons to ``path`` and read them back."""
-    _, rejected = split_quarantine(landed)
-    rejected.write.mode("errorifexists").parquet(path)
-    return landed.sparkSession.read.parquet(path)
+def quarantine_listings(landed: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write accepted rows as modelling rows and rejected ones with their reasons; return both tables.
+
+    The tables are ``{root}/features`` and ``{root}/quarantine``. All rows are checked once.
+    """
+    spark = landed.sparkSession
+    rejection_reasons(typed_rows(distinct_rows(landed))).write.mode("errorifexists").parquet(f"{root}/checked")
+    checked = spark.read.parquet(f"{root}/checked")
+    checked.filter(F.size("reasons") > 0).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    features_of(checked.filter(F.size("reasons") == 0).drop("reasons")).write.mode("errorifexists").parquet(
+        f"{root}/features")
+    return spark.read.parquet(f"{root}/features"), spark.read.parquet(f"{root}/quarantine")
 
 
 def run_quarantine_bad_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct landed rows that fail modelling checks, with every reason, as quarantined."""
-    return quarantine_listings(read_table(spark, folder, "landed_listings"),
-                               fresh_path(spark, "listing-quarantine")).select(
-        "property_id", "landed_at", "reasons")
+    """Distinct landed rows that fail modelling checks, with every reason; the others become modelling rows."""
+    _, rejected = quarantine_listings(read_table(spark, folder, "landed_listings"), fresh_path(spark, "quarantine"))
+    return rejected.select("property_id", "landed_at", "reasons")
 
 
 # ---------------------------------------------------------------------------

@@ -58,9 +58,7 @@ def test_room_count_treats_missing_as_zero(spark):
 def test_quarantine_is_written(spark, odd, scratch):
     from casaflow.sources.tables import read_table
     landed = read_table(spark, odd, "landed_listings")
-    path = f"{scratch}/quarantine"
-    returned = L.quarantine_listings(landed, path)
-    accepted, _ = L.split_quarantine(landed)
-    assert spark.read.parquet(path).count() == returned.count() > 0
-    assert accepted.count() == L.usable_rows(landed).count()
-    assert returned.count() + accepted.count() == L.distinct_rows(landed).count()
+    features, returned = L.quarantine_listings(landed, scratch + "/run")
+    assert spark.read.parquet(f"{scratch}/run/quarantine").count() == returned.count() > 0
+    assert returned.count() + features.count() == L.distinct_rows(landed).count()
+    assert sorted(features.collect(), key=repr) == sorted(L.prepare_features(landed).collect(), key=repr)
