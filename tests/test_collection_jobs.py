@@ -132,3 +132,15 @@ def test_export_tells_control_characters_from_null(spark, scratch):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     back = CS.export_listings_csv(df, f"{scratch}/csv").orderBy("i").collect()
     assert [r.t for r in back] == texts
+
+
+def test_a_listing_fetched_twice_keeps_its_first_time(spark):
+    """Two made-up pages hold the same listing; reruns must land the same row."""
+    import json
+
+    from casaflow.plans.collection import listing_batch
+    body = json.dumps({"returned_rows": 1, "properties": [{"property_id": 1, "price": 5.0}]})
+    rows = [(i, "sold", "A", "TX", 200, f"2021-01-0{i} 00:00:00", body) for i in (3, 2, 4)]
+    pages = spark.createDataFrame(rows, "page_id long, api string, city string, state_code string, http_status int, "
+                                        "at string, body string").selectExpr("*", "cast(at as timestamp_ntz) as fetched_at")
+    assert [str(r["fetched_at"]) for r in listing_batch(pages).collect()] == ["2021-01-02 00:00:00"]

@@ -1,7 +1,6 @@
 import json
 
 import numpy as np
-import pytest
 
 from casaflow.models.tuning import Dimension, DomainReducer, bayes_tune
 from casaflow.plans import tuning_runs as TR
