@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casaflow.models.boosting import BoostParams, HistogramBooster
+from casaflow.models.isolation import uniform_draws, uniform_hash
 from casaflow.plans import training as T
 from tests.conftest import folder
 
@@ -70,6 +71,27 @@ def test_booster_beats_mean_and_stops_early(spark):
     assert np.mean((pred.prediction - pred.label) ** 2) < 0.5 * np.var(pred.label)
 
 
+@pytest.mark.parametrize("oblivious", [False, True])
+def test_a_round_costs_one_job_per_level(spark, oblivious):
+    rng = np.random.default_rng(3)
+    x = rng.uniform(0, 1, size=(300, 2))
+    df = _frame(spark, x, x[:, 0] + rng.normal(0, 0.5, 300))
+    jobs = []
+    for rounds in (2, 6):
+        group = f"fit-{oblivious}-{rounds}"
+        spark.sparkContext.setJobGroup(group, "fit")
+        params = BoostParams(max_depth=3, rounds=rounds, early_stopping=99, oblivious=oblivious, subsample=0.8)
+        HistogramBooster(["x0", "x1"], params=params).fit(*T.hold_out(df, 0.2))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] <= 4 * 3
+
+
+def test_draws_with_numpy_are_those_of_the_column(spark):
+    got = spark.range(-50, 50).select("id", uniform_hash(7961, F.col("id")).alias("u")).toPandas()
+    assert (uniform_draws(7961, got["id"].to_numpy()) == got.u).all()
+
+
 def test_boosting_cv_curve(spark, small):
     out = T.run_boosting_cv(spark, small, rounds=4, max_depth=3).toPandas()
     assert list(out["round"]) == list(range(1, len(out) + 1))
