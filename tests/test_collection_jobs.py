@@ -144,3 +144,11 @@ def test_a_listing_fetched_twice_keeps_its_first_time(spark):
     pages = spark.createDataFrame(rows, "page_id long, api string, city string, state_code string, http_status int, "
                                         "at string, body string").selectExpr("*", "cast(at as timestamp_ntz) as fetched_at")
     assert [str(r["fetched_at"]) for r in listing_batch(pages).collect()] == ["2021-01-02 00:00:00"]
+
+
+def test_a_city_whose_rows_are_spread_is_landed_as_one_file(spark, scratch):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id AS property_id", "concat('TX-TOWN ', id % 5, '.TGZ') AS partition_key")
+    P.land_rows(rows, f"{scratch}/store")
+    landed = spark.read.parquet(f"{scratch}/store")
+    assert landed.count() == 400
+    assert len(landed.inputFiles()) == 5
