@@ -1,31 +1,30 @@
 """Probability of texts under a maximum-entropy language model.
 
-Four steps refine each other. Each is a distribution over all tokens, for every
-context:
-
-1. Classes after the tokens before, times the token's share of its class. The
-   most frequent tokens are classes of their own; the others fall into classes by
-   hash. Classes follow from a softmax over hashed features: the token before, the
-   two tokens before, and the one before the last (a skip). Its weights are trained
-   by gradients that the tasks compute on their texts and add up; every update uses
-   another part of the training texts. This step has a fixed size. It is what
-   remains for contexts that no training text has.
-2. to 4. The tokens that followed the same token before the last, the same last
-   token, and the same last two. Every context and every word counts for itself, so
-   these steps grow with the corpus. Each stays as close to the step before as the
-   counts allow: a share of the chance goes by the context's counts, the rest by the
-   step before. The shares depend on how often the context occurs, and are those
-   that best predict training tokens from the counts of all others.
+Tokens are the leaves of a binary tree, and a token's chance is the product of the
+turns on the way to it. Each turn is a logistic model: its log odds are those of the
+token counts below the node, plus a weight for each feature of the context. Features
+are the token before and the one before that. Without weights the model is one of
+unigrams.
+
+A leaf is a cell of the tokens' hash range, and a token has a share of its cell by
+its count. The tree is Huffman's, so frequent tokens take few turns. Each pair of a
+node and a feature has its weight, found by hash; some pairs share one. The numbers of
+cells and weights grow with the square root of the corpus.
+
+Every task trains the weights on its texts, with steps that shrink as it learns more
+about a weight. Then the tasks' weights are averaged, each in proportion to what the
+task has learned about it (iterative parameter mixing; McDonald et al., 2010). All
+training texts take part. Small corpora are read several times.
 
 Counts cover all training texts. A chunk of texts sends the count of each distinct
-token and token sequence to the task that owns the hash's range and gets the corpus'
-counts back in the same order. Tokens keep 64 bits of their hash; sequences keep 32
-beside the range's own, so a few in a thousand may share their count with another.
+token to the task that owns the hash's range and gets the corpus' counts back in the
+same order. Tokens keep 64 bits of their hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -39,19 +38,15 @@ from casaflow.llm.tables import written
 from casaflow.llm.words import as_bytes, mix, word_hashes
 from casaflow.sources.tables import read_table
 
-OWN_CLASSES, SHARED_CLASSES = 16, 16
-CLASSES = OWN_CLASSES + SHARED_CLASSES
-CONTEXTS = 1 << 12          # hashed contexts of each kind
-KINDS = 3
-UPDATES = 4
-LARGEST = 20.0              # of a weight
-_PIECE = 1 << 16
-_SLICES = 16
 CHUNK_CHARS = 1 << 12       # of a corpus that is one chunk; chunks grow with the square root
-STEPS = 3                   # that go by counts
-LEVELS = 64                 # of a context's count, by powers of two
-SHARES = np.array([1, .999, .99, .97, .95, .9, .8, .7, .6, .5, .4, .3, .2, .1, .05, .02, .01, .001])
-SHARE_CHUNKS = 8            # that choose among the shares
+CELL_BITS, LEAST_CELL_BITS = 8, 13      # of a token's hash: more than those of its range, and in all
+WEIGHTS_PER_CELL, LEAST_WEIGHTS = 1 << 5, 1 << 20
+RATE = np.float32(0.5)
+CAUTION = np.float32(3.0)   # keeps the first steps of a weight small, as rare features may be chance
+BATCH = 1 << 12             # tokens between two updates of a task's weights
+LEAST_TOKENS = 1 << 21      # to learn from; smaller corpora are read again
+MOST_PASSES = 12
+_SLICES = 16
 _U64 = np.uint64
 END = _U64(xxhash.xxh3_64_intdigest(b" end of text "))   # no word holds a blank
 
@@ -61,217 +56,179 @@ def tokens_of(text: str | None) -> np.ndarray:
     return np.append(word_hashes(as_bytes(text, lower=True))[0], END)
 
 
-def token_classes(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Class of each token; ``frequent`` are the sorted hashes with classes of their own."""
-    shared = (OWN_CLASSES + (tokens >> _U64(60)) % _U64(SHARED_CLASSES)).astype(np.int64)
-    if not len(frequent):
-        return shared
-    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-    return np.where(frequent[at] == tokens, at, shared)
-
+def context_features(tokens: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the token before and of the one before that, at each token.
 
-def context_rows(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Rows of the weight table that are active at each token, one column per kind, and one for all tokens.
-
-    ``begins`` are the places where texts start; contexts don't reach over them.
+    ``begins`` are the places where texts start. Before a text stands the end of another.
     """
-    one, two = np.empty_like(tokens), np.empty_like(tokens)
+    one, two = np.full_like(tokens, END), np.full_like(tokens, END)
     one[1:], two[2:] = tokens[:-1], tokens[:-2]
-    one[begins] = two[begins] = 1
-    after = begins[begins + 1 < len(tokens)] + 1
-    two[after] = 1
-    kinds = [mix(one), mix(one * _U64(3) + two * _U64(5)), mix(two + _U64(77))]
-    rows = [(k >> _U64(52)).astype(np.int64) + i * CONTEXTS for i, k in enumerate(kinds)]
-    return np.stack([*rows, np.full(len(tokens), KINDS * CONTEXTS)], 1)
-
-
-def class_chances(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Probability of every class at every token."""
-    scores = weights[rows[:, 0]]
-    for kind in range(1, rows.shape[1] - 1):
-        scores += weights[rows[:, kind]]
-    scores += weights[-1]
-    np.exp(scores, out=scores)      # weights are bounded, so this can't overflow
-    scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
-    return scores
+    one[begins] = two[begins] = END
+    two[begins[begins + 1 < len(tokens)] + 1] = END
+    return [(mix(k) >> _U64(32)).astype(np.uint32) for k in (one, two + _U64(77))]
+
+
+@dataclass
+class TokenTree:
+    """Huffman's tree over the cells of the tokens' hash range."""
+
+    starts: np.ndarray      # of each cell's way in ``ways``, and the end of the last
+    ways: np.ndarray        # twice the node's number, and one more for a turn to the right
+    odds: np.ndarray        # log odds of a turn to the right at each node, by counts
+    marks: np.ndarray       # a hash of each node
+
+    @staticmethod
+    def over(weights: np.ndarray) -> "TokenTree":
+        """The tree for two cells or more with these positive weights."""
+        n = len(weights)
+        order = np.argsort(weights, kind="stable").tolist()
+        heavy = weights.astype(float).tolist() + [0.0] * (n - 1)
+        parent, right = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, np.int64)
+        odds, leaf, inner = np.empty(n - 1, np.float32), 0, n
+        for new in range(n, 2 * n - 1):     # join the two lightest; inner nodes come in order of weight
+            pair = []
+            for _ in range(2):
+                if inner == new or leaf < n and heavy[order[leaf]] <= heavy[inner]:
+                    pair.append(order[leaf])
+                    leaf += 1
+                else:
+                    pair.append(inner)
+                    inner += 1
+            heavy[new] = heavy[pair[0]] + heavy[pair[1]]
+            parent[pair], right[pair[1]] = new, 1
+            odds[new - n] = np.log(heavy[pair[1]] / heavy[pair[0]])
+        cells, at, steps = np.arange(n), np.arange(n), []
+        while len(at):
+            steps.append((cells, 2 * (parent[at] - n) + right[at]))
+            at = parent[at]
+            cells, at = cells[at < 2 * n - 2], at[at < 2 * n - 2]
+        cells, ways = (np.concatenate(x) for x in zip(*steps))
+        return TokenTree(np.searchsorted(np.sort(cells), np.arange(n + 1)),
+                         ways[np.argsort(cells, kind="stable")].astype(np.int32), odds,
+                         (mix(np.arange(1, n, dtype=_U64)) >> _U64(32)).astype(np.uint32))
+
+    def cells(self, tokens: np.ndarray) -> np.ndarray:
+        return (tokens >> _U64(65 - (len(self.starts) - 1).bit_length())).astype(np.int64)
+
+    def turns(self, tokens: np.ndarray, features: list[np.ndarray], weights: np.ndarray) -> tuple:
+        """All turns on the ways to the tokens: where each token's begin, log odds, direction and weights' places."""
+        cells = self.cells(tokens)
+        sizes = self.starts[cells + 1] - self.starts[cells]
+        first = np.cumsum(sizes) - sizes
+        ways = self.ways[np.arange(sizes.sum()) + np.repeat(self.starts[cells] - first, sizes)]
+        nodes, shift = ways >> 1, np.uint32(33 - len(weights).bit_length())
+        marks, odds = self.marks[nodes], self.odds[nodes]
+        places = [((np.repeat(f, sizes) + marks) >> shift).astype(np.intp) for f in features]
+        for place in places:
+            odds += weights[place]
+        return first, odds, (ways & 1).astype(np.float32), places
+
+    def log_chances(self, tokens: np.ndarray, begins: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Log10 probability of each token's cell after the tokens before it."""
+        features, out = context_features(tokens, begins), np.empty(len(tokens))
+        for at in range(0, len(tokens), BATCH):
+            here = slice(at, at + BATCH)
+            first, odds, right, _ = self.turns(tokens[here], [f[here] for f in features], weights)
+            out[here] = np.add.reduceat(np.log1p(np.exp(np.where(right > 0, -odds, odds))), first)
+        return out / -np.log(10)
+
+    def learn(self, tokens: np.ndarray, begins: np.ndarray, weights: np.ndarray, learned: np.ndarray) -> None:
+        """Update the weights, and the sums of squared gradients, by consecutive texts."""
+        features = context_features(tokens, begins)
+        for at in range(0, len(tokens), BATCH):
+            here = slice(at, at + BATCH)
+            _, odds, right, places = self.turns(tokens[here], [f[here] for f in features], weights)
+            slope = right - 1 / (1 + np.exp(-odds))
+            square = slope * slope
+            for place in places:
+                np.add.at(learned, place, square)
+                np.add.at(weights, place, RATE * slope / (learned[place] + CAUTION))
 
 
 def _pieces(texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tokens of consecutive texts end to end, about ``_PIECE`` at a time, and where texts begin."""
+    """Tokens of consecutive texts end to end, some ten thousand at a time, and where texts begin."""
     held, size = [], 0
     for text in texts:
         held.append(tokens_of(text))
         size += len(held[-1])
-        if size >= _PIECE:
+        if size >= 16 * BATCH:
             yield np.concatenate(held), np.cumsum([0] + [len(h) for h in held[:-1]])
             held, size = [], 0
     if held:
         yield np.concatenate(held), np.cumsum([0] + [len(h) for h in held[:-1]])
 
 
-def _gradients(weights: np.ndarray, frequent: np.ndarray):
-    """Observed and expected number of each class in each context, over a task's texts."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size = len(weights)
-        seen, expected = np.zeros(size * CLASSES, np.float32), np.zeros((size, CLASSES), np.float32)
-        for batch in batches:
-            for tokens, begins in _pieces(batch["text"]):
-                rows, classes = context_rows(tokens, begins), token_classes(tokens, frequent)
-                chance = class_chances(rows, weights)
-                expected[-1] += chance.sum(0)
-                seen[-CLASSES:] += np.bincount(classes, minlength=CLASSES)
-                for kind in range(KINDS):
-                    at = rows[:, kind]
-                    seen += np.bincount(at * CLASSES + classes, minlength=len(seen))
-                    order = np.argsort(at.astype(np.uint16), kind="stable")
-                    first = np.flatnonzero(np.diff(at[order], prepend=-1))
-                    expected[at[order][first]] += np.add.reduceat(chance[order], first)
-        both = np.stack([seen.reshape(size, CLASSES), expected])
-        yield pd.DataFrame({"slice": range(_SLICES),
-                            "sums": [p.tobytes() for p in np.array_split(both, _SLICES, axis=1)]})
-    return run
-
-
-def _add(rows: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in rows["sums"])
-    return pd.DataFrame({"slice": rows["slice"].iloc[:1], "sums": [total.astype(np.float32).tobytes()]})
-
-
-def train_class_weights(texts: DataFrame, frequent: np.ndarray, updates: int = UPDATES) -> np.ndarray:
-    """Weight of each class in each hashed context.
-
-    An update moves every weight along its gradient, observed less expected
-    count, in proportion to the larger of the two: rare and frequent contexts
-    learn at one rate.
-    """
-    weights = np.zeros((KINDS * CONTEXTS + 1, CLASSES), np.float32)
-    part = F.pmod(F.xxhash64("text", F.lit("update")), F.lit(updates))
-    for update in range(updates):
-        sums = texts.where(part == update).select("text").mapInPandas(
-            _gradients(weights, frequent), "slice int, sums binary").groupBy("slice").applyInPandas(
-            _add, "slice int, sums binary").collect()
-        if sums:
-            seen, expected = np.concatenate([np.frombuffer(s["sums"], np.float32).reshape(2, -1, CLASSES)
-                                             for s in sorted(sums, key=lambda s: s["slice"])], axis=1)
-            weights = np.clip(weights + 0.5 * np.log((seen + 4) / (expected + 4)), -LARGEST, LARGEST).astype(np.float32)
+def _mixed(rows: pd.DataFrame) -> pd.DataFrame:
+    """A slice of all tasks' weights, averaged in proportion to the sums of squared gradients."""
+    weights, learned = 0.0, 0.0
+    for w, n in zip(rows["weights"], rows["learned"]):
+        n = np.frombuffer(n, np.float32)
+        weights, learned = weights + np.frombuffer(w, np.float32) * n.astype(float), learned + n
+    weights = (weights / learned).astype(np.float32)
+    return pd.DataFrame({"slice": rows["slice"].iloc[:1], "weights": [weights.tobytes()]})
+
+
+def train_weights(texts: DataFrame, tree: TokenTree, size: int, total: int) -> np.ndarray:
+    """``size`` weights, a power of two, trained on all texts; these have ``total`` tokens."""
+    context = texts.sparkSession.sparkContext
+    weights = np.zeros(size, np.float32)
+    # one table of weights for each core, however many files the texts are in, but none for a few texts
+    tasks = min(context.defaultParallelism, 1 + total // LEAST_TOKENS)
+    for _ in range(min(MOST_PASSES, -(-LEAST_TOKENS // total)) if total else 0):
+        shared = context.broadcast((tree, weights))
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            tree, start = shared.value
+            # a weight that no text of the task touches keeps its value in the average
+            weights, learned = start.copy(), np.full(size, 1e-6, np.float32)
+            for batch in batches:
+                for tokens, begins in _pieces(batch["text"]):
+                    tree.learn(tokens, begins, weights, learned)
+            for i, (w, n) in enumerate(zip(np.split(weights, _SLICES), np.split(learned, _SLICES))):
+                yield pd.DataFrame({"slice": [i], "weights": [w.tobytes()], "learned": [n.tobytes()]})
+
+        rows = texts.select("text").coalesce(tasks).mapInPandas(
+            run, "slice int, weights binary, learned binary").groupBy("slice").applyInPandas(
+            _mixed, "slice int, weights binary").orderBy("slice").collect()
+        if rows:
+            weights = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in rows])
+        shared.unpersist()
     return weights
 
 
-def sequence_keys(tokens: np.ndarray, begins: np.ndarray, bits: int) -> np.ndarray:
-    """Four keys for each token: the one before the last, alone and with it; the last with it; the last two with it.
-
-    Before a text stands the end of another.
-    """
-    one, two = np.full_like(tokens, END), np.full_like(tokens, END)
-    one[1:], two[2:] = tokens[:-1], tokens[:-2]
-    one[begins] = two[begins] = END
-    two[begins[begins + 1 < len(tokens)] + 1] = END
-    skip, last = two * _U64(3) + _U64(77), one * _U64(5)
-    own = tokens * _U64(7)
-    return np.stack([mix(k) >> _U64(32 - bits) for k in (skip, skip + own, last + own, two * _U64(9) + last + own)])
-
-
-def _planes(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then the second ones and so on; small values compress well this way."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _values(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
-def _by_range(keys: np.ndarray, shift: int, bits: int) -> np.ndarray:
+def _by_range(keys: np.ndarray, bits: int) -> np.ndarray:
     """Where sorted keys pass from one range to the next."""
-    return np.searchsorted(keys, np.arange(1, 1 << bits, dtype=_U64) << _U64(shift))
+    return np.searchsorted(keys, np.arange(1, 1 << bits, dtype=_U64) << _U64(64 - bits))
 
 
 def _count(bits: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         parts = [tokens_of(t) for t in rows["text"]]
-        sizes = np.array([len(p) for p in parts])
-        learn, every = np.repeat(~rows["held_out"].to_numpy(bool), sizes), np.concatenate(parts)
-        keys, place = np.unique(every, return_inverse=True)
-        counts = np.bincount(place[learn], minlength=len(keys)).astype("<u4")
-        cuts = _by_range(keys, 64 - bits, bits)
-        # the lowest bit tells whether to count the place
-        places = np.sort((sequence_keys(every, np.cumsum(sizes) - sizes, bits) << _U64(1) | learn).ravel())
-        first = np.flatnonzero(np.diff(places >> _U64(1), prepend=~_U64(0)))
-        sequences = places[first] >> _U64(1)
-        seen = np.add.reduceat((places & _U64(1)).astype("<u4"), first, dtype="<u4")
-        ends = _by_range(sequences, 32, bits)
+        learn = np.repeat(~rows["held_out"].to_numpy(bool), [len(p) for p in parts])
+        keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+        counts, cuts = np.bincount(place[learn], minlength=len(keys)).astype("<u4"), _by_range(keys, bits)
         return pd.DataFrame({"bucket": np.arange(1 << bits, dtype=np.int32), "chunk": rows["_chunk"].iloc[0],
                              "keys": [p.tobytes() for p in np.split(keys, cuts)],
-                             "counts": [p.tobytes() for p in np.split(counts, cuts)],
-                             "sequences": [_planes(np.diff(p, prepend=np.uint32(0)))
-                                           for p in np.split(sequences.astype("<u4"), ends)],
-                             "seen": [_planes(p) for p in np.split(seen, ends)]})
+                             "counts": [p.tobytes() for p in np.split(counts, cuts)]})
     return run
 
 
-def _elsewhere(rows: pd.DataFrame) -> list[np.ndarray]:
-    """How often each chunk's sequences occur in the other chunks."""
-    parts = [np.cumsum(_values(x, "<u4"), dtype=np.uint32) for x in rows["sequences"]]
-    own = np.concatenate([_values(x, "<u4") for x in rows["seen"]]).astype(np.int64)
-    keys = np.concatenate(parts)
-    order = np.argsort(keys)
-    first = np.flatnonzero(np.diff(keys[order].astype(np.int64), prepend=-1))
-    out = np.empty(len(keys), np.int64)
-    if len(keys):
-        out[order] = np.repeat(np.add.reduceat(own[order], first), np.diff(first, append=len(keys)))
-    return np.split(out - own, np.cumsum([len(p) for p in parts])[:-1])
-
-
-def _total(rows: pd.DataFrame) -> pd.DataFrame:
-    """The corpus' counts for every chunk, and once per range the sums and most frequent tokens."""
-    parts = [np.frombuffer(k, _U64) for k in rows["keys"]]
-    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
-    own = np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]])
-    counts = np.bincount(place, own, len(keys)).astype(np.int64)
-    answers = np.split(counts[place], np.cumsum([len(p) for p in parts])[:-1])
-    shared = (keys >> _U64(60)).astype(np.int64) % SHARED_CLASSES
-    top = np.argsort(-counts, kind="stable")[:OWN_CLASSES]
-    elsewhere = _elsewhere(rows)
-    kind = "<u4" if max(counts.max(initial=0), *(e.max(initial=0) for e in elsewhere)) < 1 << 32 else "<u8"
-    out = pd.DataFrame({"bucket": rows["bucket"], "chunk": rows["chunk"], "kind": kind,
-                        "counts": [a.astype(kind).tobytes() for a in answers],
-                        "elsewhere": [_planes(e.astype(kind)) for e in elsewhere]})
-    out["class_tokens"] = out["class_types"] = out["top"] = out["top_counts"] = None
-    for name, value in (("class_tokens", np.bincount(shared, counts, SHARED_CLASSES).astype(np.int64)),
-                        ("class_types", np.bincount(shared, counts > 0, SHARED_CLASSES).astype(np.int64)),
-                        ("top", keys[top].view(np.int64)), ("top_counts", counts[top])):
-        out[name] = [value.tolist()] + [None] * (len(out) - 1)
-    return out
-
-
-def _sums(counted: DataFrame, column: str) -> np.ndarray:
-    found = counted.where(f"{column} is not null").select(F.posexplode(column)).groupBy("pos").agg(
-        F.sum("col").alias("n")).collect()
-    out = np.zeros(SHARED_CLASSES, np.int64)
-    for row in found:
-        out[row["pos"]] = row["n"]
-    return out
-
-
-def refine(chance: np.ndarray, counts: np.ndarray, shares: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Chances after all steps that go by counts, and how well each share does at each level of each step.
-
-    ``counts`` has for every step how often the token follows its context, and
-    how often the context occurs. ``shares`` is the step before's share by step and
-    level; without it, the best for these tokens are taken.
-    """
-    fits = np.zeros((STEPS, LEVELS, len(SHARES)))
-    for step, (seen, context) in enumerate(counts):
-        level = np.frexp(context.astype(np.float64))[1]
-        found = np.minimum(seen, context) / np.maximum(context, 1)
-        if shares is None:
-            for i, share in enumerate(SHARES):
-                fits[step, :, i] = np.bincount(level, np.log(share * chance + (1 - share) * found), LEVELS)
-            own = SHARES[fits[step].argmax(1)][level]
-        else:
-            own = np.where(context > 0, shares[step][level], 1.0)
-        chance = own * chance + (1 - own) * found
-    return chance, fits
+def _total(bits: int, per_range: int):
+    """``per_range`` is the number of cells in a range."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        """The corpus' counts for every chunk, and once per range the tokens and distinct tokens of its cells."""
+        parts = [np.frombuffer(k, _U64) for k in rows["keys"]]
+        keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+        own = np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]])
+        counts = np.bincount(place, own, len(keys)).astype("<i8")
+        answers = np.split(counts[place], np.cumsum([len(p) for p in parts])[:-1])
+        kind = "<u4" if counts.max(initial=0) < 1 << 32 else "<i8"
+        cells = (keys >> _U64(65 - bits - per_range.bit_length())).astype(np.int64) % per_range
+        sums = np.stack([np.bincount(cells, x, per_range) for x in (counts, counts > 0)]).astype("<i8")
+        return pd.DataFrame({"bucket": rows["bucket"], "chunk": rows["chunk"], "kind": kind,
+                             "counts": [a.astype(kind).tobytes() for a in answers],
+                             "cells": [sums.tobytes()] + [None] * (len(rows) - 1)})
+    return run
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -280,83 +237,47 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     ``docs`` has ``doc_id``, ``text`` and the boolean. Returns ``doc_id``,
     ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens that
     occur in a training text), ``train_tokens``, ``base_score`` (unigrams with
-    one added to each count) and ``score``, the model's. A training text's tokens
-    are predicted from the counts of all other places, so that its score compares
-    with those of held-out texts. Null and empty texts
+    one added to each count) and ``score``, the model's. Null and empty texts
     are the end alone. Repeated rows count each. Without training texts every
-    class and token is equally likely.
+    cell is equally likely.
     """
     docs = docs.select("doc_id", "text", F.col(held_out).alias("held_out"))
     chunked, bits = in_chunks(docs, "text", CHUNK_CHARS)
-    by_chunk = chunked.groupBy("_chunk")
+    by_chunk, per_range = chunked.groupBy("_chunk"), 1 << max(CELL_BITS, LEAST_CELL_BITS - bits)
     counted = written(by_chunk.applyInPandas(
-        _count(bits), "bucket int, chunk int, keys binary, counts binary, sequences binary, seen binary").groupBy(
-        "bucket").applyInPandas(_total, "bucket int, chunk int, kind string, counts binary, elsewhere binary, "
-                                        "class_tokens array<long>, class_types array<long>, top array<long>, "
-                                        "top_counts array<long>"), "counts")
-    tokens, types = _sums(counted, "class_tokens"), _sums(counted, "class_types")
+        _count(bits), "bucket int, chunk int, keys binary, counts binary").groupBy("bucket").applyInPandas(
+        _total(bits, per_range), "bucket int, chunk int, kind string, counts binary, cells binary"), "counts")
+    sums = np.zeros((2, 1 << bits, per_range), np.int64)
+    for row in counted.where("cells is not null").select("bucket", "cells").collect():
+        sums[:, row["bucket"]] = np.frombuffer(row["cells"], "<i8").reshape(2, -1)
+    tokens, types = sums.reshape(2, -1)
     total, distinct = int(tokens.sum()), int(types.sum())
-    top = counted.where("top is not null").select(F.explode(F.arrays_zip("top", "top_counts")).alias("t")).select(
-        "t.*").where("top_counts > 0").orderBy(F.desc("top_counts"), "top").limit(OWN_CLASSES).collect()
-    frequent = np.array([t["top"] for t in top], np.int64).view(_U64)
-    for token, row in zip(frequent, top):     # leave the shared classes to the other tokens
-        tokens[int(token >> _U64(60)) % SHARED_CLASSES] -= row["top_counts"]
-        types[int(token >> _U64(60)) % SHARED_CLASSES] -= 1
-    frequent = np.sort(frequent)
-    weights = train_class_weights(docs.where("not held_out"), frequent)
-    room = np.concatenate([np.zeros(OWN_CLASSES), np.log10(tokens + types + 1.0)])
-
-    def describe(rows: pd.DataFrame, answers: pd.DataFrame) -> tuple[np.ndarray, ...]:
-        """Texts' sizes; each token's count, chance by its class and counts after its contexts; places to learn from."""
-        parts = [tokens_of(t) for t in rows["text"]]
-        sizes, every = np.array([len(p) for p in parts]), np.concatenate(parts)
-        begins, learn = np.cumsum(sizes) - sizes, np.repeat(~rows["held_out"].to_numpy(bool), sizes)
-        keys, place = np.unique(every, return_inverse=True)
-        answers = answers.sort_values("bucket")
-        counts = np.concatenate([np.frombuffer(c, k).astype(np.int64)
-                                 for c, k in zip(answers["counts"], answers["kind"])])[place]
-        sequences = sequence_keys(every, begins, bits)
-        keys, place = np.unique(sequences.ravel(), return_inverse=True)
-        seen = np.concatenate([_values(e, k).astype(np.int64) for e, k in zip(answers["elsewhere"], answers["kind"])])
-        seen += np.bincount(place.reshape(sequences.shape)[:, learn].ravel(), minlength=len(keys))
-        skips, after_skip, after_one, after_two = seen[place].reshape(sequences.shape)
-        texts = int(counts[-1])     # the last token is an end
-        ones, twos = np.roll(counts, 1), np.roll(after_one, 1)
-        ones[begins] = twos[begins] = texts
-        classes = token_classes(every, frequent)
-        logs = np.where(classes < OWN_CLASSES, 0.0, np.log10(counts + 1.0) - room[classes])
-        contexts = context_rows(every, begins)
-        for at in range(0, len(every), _PIECE):
-            here = slice(at, at + _PIECE)
-            chances = class_chances(contexts[here], weights)
-            logs[here] += np.log10(np.maximum(chances[np.arange(len(chances)), classes[here]], 1e-30))
-        return sizes, counts, 10 ** logs, np.array([[after_skip, skips], [after_one, ones], [after_two, twos]]), learn
-
-    def fit(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        if not len(rows):
-            return pd.DataFrame()
-        _, _, chance, after, learn = describe(rows, answers)
-        fits = refine(chance[learn], after[:, :, learn] - 1)[1]
-        return pd.DataFrame({"chunk": rows["_chunk"].iloc[:1], "fits": [fits.tobytes()]})
+    room = tokens + types + 1       # one for all tokens that no training text has
+    tree = TokenTree.over(room)
+    size = max(LEAST_WEIGHTS, len(room) * WEIGHTS_PER_CELL)
+    weights = train_weights(docs.where("not held_out"), tree, size, total)
+    shared = docs.sparkSession.sparkContext.broadcast((tree, weights, np.log10(room)))
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
             return pd.DataFrame()
-        sizes, counts, chance, after, learn = describe(rows, answers)
+        tree, weights, room = shared.value
+        parts = [tokens_of(t) for t in rows["text"]]
+        sizes, every = np.array([len(p) for p in parts]), np.concatenate(parts)
         begins = np.cumsum(sizes) - sizes
+        answers = answers.sort_values("bucket")
+        counts = np.concatenate([np.frombuffer(c, k).astype(np.int64)
+                                 for c, k in zip(answers["counts"], answers["kind"])])
+        counts = counts[np.unique(every, return_inverse=True)[1]]
+        own = np.log10(counts + 1.0)
+        logs = tree.log_chances(every, begins, weights) + own - room[tree.cells(every)]
         return pd.DataFrame({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": sizes,
             "n_known": np.add.reduceat((counts > 0).astype(np.int64), begins), "train_tokens": total,
-            "base_score": np.add.reduceat(np.log10(counts + 1.0), begins) - sizes * np.log10(total + distinct + 1.0),
-            "score": np.add.reduceat(np.log10(refine(chance, after - learn, shares)[0]), begins)})
-
-    answers = counted.select("bucket", "chunk", "kind", "counts", "elsewhere")
-    fits = chunked.where(F.col("_chunk") < SHARE_CHUNKS).groupBy("_chunk").cogroup(
-        answers.where(F.col("chunk") < SHARE_CHUNKS).groupBy("chunk")).applyInPandas(
-        fit, "chunk int, fits binary").orderBy("chunk").collect()
-    fits = sum((np.frombuffer(f["fits"]) for f in fits), np.zeros(STEPS * LEVELS * len(SHARES)))
-    shares = SHARES[fits.reshape(STEPS, LEVELS, -1).argmax(2)]
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInPandas(
+            "base_score": np.add.reduceat(own, begins) - sizes * np.log10(total + distinct + 1.0),
+            "score": np.add.reduceat(logs, begins)})
+
+    return by_chunk.cogroup(counted.select("bucket", "chunk", "kind", "counts").groupBy("chunk")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 

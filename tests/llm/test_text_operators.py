@@ -158,6 +158,17 @@ def test_language_model_learns_the_order_of_thousands_of_words(spark, back):
     assert score > base / 5
 
 
+def test_language_model_learns_from_all_texts_and_scores_all_by_one_model(spark):
+    """A text scores the same whether it was learned from or not, and chances add up to one at most."""
+    texts = [(i, f"one{i % 40} two{i % 40} three{i % 40}", False) for i in range(2000)]
+    texts += [(5000 + i, f"one{i} two{i} three{i}", True) for i in range(40)]
+    got = score_texts(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean"))
+    scores = {r["doc_id"]: r["score"] for r in got.collect()}
+    assert all(scores[5000 + i] == pytest.approx(scores[i]) for i in range(40))
+    assert all(s > -2.5 for s in scores.values())       # one of 40 texts: -1.6
+    assert sum(10 ** scores[i] for i in range(40)) <= 1
+
+
 @pytest.mark.parametrize("job", [
     near_duplicates, drop_near_duplicates, remove_repeats, repetition_report,
     lambda d: score_texts(d.withColumn("held_out", F.lit(False)))])
