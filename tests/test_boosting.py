@@ -1,8 +1,10 @@
+import timeit
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casaflow.models.boosting import BoostParams, HistogramBooster
+from casaflow.models.boosting import BoostParams, HistogramBooster, Tree
 from casaflow.models.isolation import uniform_draws, uniform_hash
 from casaflow.plans import training as T
 from tests.conftest import folder
@@ -112,3 +114,22 @@ def test_fits_beat_the_mean_on_test_rows(spark, small, job):
 def test_forest_beats_the_mean(spark, small):
     pred = T.run_fit_random_forest(spark, small, trees=10, max_depth=6).toPandas()
     assert np.mean((pred.prediction - pred.label) ** 2) < np.var(pred.label)
+
+
+def test_rows_walk_down_only_as_far_as_a_tree_has_grown():
+    """Every row reaches its leaf, and a tree without splits costs far less than a full one."""
+    rng = np.random.default_rng(4)
+    bins = np.ascontiguousarray(rng.integers(0, 20, size=(5, 60000)).astype("u1")).T
+    bare, full = Tree.leaf(5), Tree.leaf(5)
+    full.features[:31], full.cuts[:31] = rng.integers(0, 5, 31).tolist(), rng.integers(0, 20, 31).tolist()
+    full.features[4] = full.features[9] = full.features[10] = -1
+    for some in (bins[:300], np.ascontiguousarray(bins[:300]), bins[:0]):
+        want = []
+        for row in some:
+            node = 0
+            while full.features[node] >= 0:
+                node = 2 * node + 1 + int(row[full.features[node]] > full.cuts[node])
+            want.append(node)
+        assert full.nodes(some).tolist() == want
+    shortest = [min(timeit.repeat(lambda: tree.nodes(bins), number=1, repeat=9)) for tree in (bare, full)]
+    assert shortest[0] < shortest[1] / 2
