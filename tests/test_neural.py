@@ -1,9 +1,12 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from casaflow.models.neural import NetParams, NetworkTrainer, init_weights, loss_and_grad, \
-    nystroem_features
+    nystroem_features, train_partition
 from casaflow.plans import training as T
 
 
@@ -59,3 +62,23 @@ def test_learners_beat_the_mean(spark, small, job, kw):
     pred = job(spark, small, **kw).toPandas()
     assert len(pred) > 0
     assert np.mean((pred.prediction - pred.label) ** 2) < np.var(pred.label)
+
+
+def test_a_part_takes_little_more_memory_than_its_numbers():
+    rows, width = 40_000, 100
+
+    def batches():
+        for start in range(0, rows, 10_000):
+            x = np.arange(start * width, (start + 10_000) * width) % 7.0
+            yield pa.RecordBatch.from_pydict({
+                "x": pa.ListArray.from_arrays(np.arange(0, 10_001 * width, width, dtype="i4"), pa.array(x)),
+                "y": x[::width], "_valid": np.arange(10_000) % 10 == 0, "_seed": np.zeros(10_000, "i4")})
+
+    p = NetParams(hidden=[], loss="epsilon_insensitive", batch_size=256)
+    weights = init_weights([width, 1], np.random.default_rng(1))
+    tracemalloc.start()
+    out, = train_partition(batches(), weights, p, 0, rows, [f"k{i}" for i in range(width)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (out["rows"][0].as_py(), out["valid_rows"][0].as_py()) == (36_000, 4_000)
+    assert peak < 2.5 * 8 * rows * width
