@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from casaflow.functions.numbers import RAW_FEATURES
 from casaflow.operators import listings as L
 from tests.oracle import assert_matches, duck
 
@@ -62,3 +63,15 @@ def test_quarantine_is_written(spark, odd, scratch):
     assert spark.read.parquet(f"{scratch}/run/quarantine").count() == returned.count() > 0
     assert returned.count() + features.count() == L.distinct_rows(landed).count()
     assert sorted(features.collect(), key=repr) == sorted(L.prepare_features(landed).collect(), key=repr)
+
+
+def test_only_usable_rows_are_written_for_modelling(spark):
+    def home(i, kind, price):
+        return (i, "OH-Ada.tgz", "Ada", kind, *["1"] * 8, "OH", price)
+
+    rows = [home(1, "single_family", "100"), home(1, "single_family", "100"), home(2, "single_family", None),
+            home(3, "condo", "100"), home(4, "single_family", "0"), home(5, None, "100"), home(6, "single_family", "7")]
+    landed = spark.createDataFrame(rows, "property_id long, source_key string, city string, prop_type string, " + ", ".join(
+        f"{c} string" for c in (*RAW_FEATURES, "state_code", "price"))).withColumn(
+        "landed_at", F.lit("2020-01-01 00:00:00").cast("timestamp_ntz"))
+    assert sorted(r.property_id for r in L.written_usable_rows(landed).collect()) == [1, 6]
